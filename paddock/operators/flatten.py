@@ -1,0 +1,34 @@
+"""Flatten nested page records into rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def project_nested(df: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Select struct fields by dotted path under new names, e.g. ``{"lat": "r.Location.lat"}``."""
+    return df.select(*[F.col(p).alias(n) for n, p in paths.items()])
+
+
+def explode_records(df: DataFrame, path: str, alias: str = "r", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of the array at ``path``; a NULL or empty array gives no row."""
+    return df.select(*keep, F.explode(F.col(path)).alias(alias))
+
+
+def explode_nested(
+    df: DataFrame,
+    outer: str,
+    inner: str,
+    outer_alias: str = "r",
+    inner_alias: str = "e",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Flatten two levels: one row per inner element, parent fields repeated on each."""
+    races = df.select(*keep, F.explode(F.col(outer)).alias(outer_alias))
+    return races.select(*keep, outer_alias, F.explode(F.col(f"{outer_alias}.{inner}")).alias(inner_alias))
+
+
+def rename_drop(df: DataFrame, renames: dict[str, str], drops: tuple[str, ...] = ()) -> DataFrame:
+    """Rename columns and drop helpers in one projection."""
+    return df.withColumnsRenamed(renames).drop(*drops)
