@@ -140,9 +140,8 @@ def _legacy_ingest(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
     wh = run_warehouse(spark, f"ingest-{feed.table}")
     storage.ensure_namespaces(spark, wh, (PROCESSED,))
     before = legacy.stored_state(rows, feed, date - DAY).withColumn("ingest_date", F.current_timestamp())
-    if not before.isEmpty():
-        storage.write_table(spark, before, wh, PROCESSED, feed.table, ("race_id",))
-    ingest_legacy(spark, rows, feed, date, wh)
+    storage.write_table(spark, before, wh, PROCESSED, feed.table, ("race_id",))
+    ingest_legacy(spark, rows, feed, date, wh, keep_reports=True)
     return read_legacy_table(spark, wh, feed).drop("ingest_date")
 
 
@@ -173,7 +172,7 @@ def _snapshot_ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFra
     date = _last_date(spark, tables_dir, name)
     wh = run_warehouse(spark, f"ingest-{name}")
     storage.ensure_namespaces(spark, wh, (PROCESSED,))
-    ingest_feed(spark, read_pages(spark, tables_dir, FEEDS[name].pages), name, date, wh)
+    ingest_feed(spark, read_pages(spark, tables_dir, FEEDS[name].pages), name, date, wh, keep_reports=True)
     return read_processed(spark, wh, name)
 
 
@@ -181,7 +180,7 @@ def _fact_ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     date = _last_date(spark, tables_dir, name)
     wh = run_warehouse(spark, f"ingest-{name}")
     pipeline.backfill(spark, tables_dir, wh, date - DAY, (PROCESSED,), (name,))
-    ingest_feed(spark, read_pages(spark, tables_dir, FEEDS[name].pages), name, date, wh)
+    ingest_feed(spark, read_pages(spark, tables_dir, FEEDS[name].pages), name, date, wh, keep_reports=True)
     return read_processed(spark, wh, name)
 
 
@@ -436,3 +435,43 @@ def mark_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     updated = control.mark_loaded(stored, LOADED_OBJECTS)
     storage.write_table(spark, updated, wh, PROCESSED, "control_objects", via_staging=True)
     return storage.read_stored(spark, wh.path(PROCESSED, "control_objects"), control.CONTROL_COLUMNS)
+
+
+# -- streams -----------------------------------------------------------------------
+
+
+def _legacy_stream(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
+    from paddock.streaming.legacy import lap_file_stream, pit_file_stream, run_legacy_stream
+
+    wh = run_warehouse(spark, f"stream-{feed.table}")
+    landing = f"{wh.root}/raw/{feed.table}"
+    rows = read_legacy(spark, tables_dir, feed)
+    if feed is LAP_TIMES:
+        land_lap_csv(rows, landing)
+        files = lap_file_stream(spark, landing)
+    else:
+        land_pit_json(rows, landing)
+        files = pit_file_stream(spark, landing)
+    run_legacy_stream(spark, files, feed, wh, f"{wh.root}/_checkpoints/{feed.table}").awaitTermination()
+    return read_legacy_table(spark, wh, feed).drop("ingest_date")
+
+
+def stream_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _legacy_stream(spark, tables_dir, LAP_TIMES)
+
+
+def stream_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _legacy_stream(spark, tables_dir, PIT_STOPS)
+
+
+def ingest_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every page table into a raw zone, then let the batch watcher
+    refresh each complete date in order; returns the processing log."""
+    from paddock.streaming.batches import land_pages, processing_log, run_batch_watcher
+
+    wh = run_warehouse(spark, "new-batches")
+    raw = f"{wh.root}/raw"
+    for name, pages in pipeline.load_pages(spark, tables_dir).items():
+        land_pages(pages, raw, name)
+    run_batch_watcher(spark, raw, wh, f"{wh.root}/_checkpoints/batches").awaitTermination()
+    return processing_log(spark, wh)

@@ -58,20 +58,55 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, df: DataFrame, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    path: str,
+    df: DataFrame,
+    partition_by: Sequence[str] = (),
+    partitions: list | None = None,
 ) -> None:
-    """Register (or refresh) a path-backed Parquet table in the catalog."""
+    """Register (or refresh) a path-backed Parquet table in the catalog.
+
+    ``partitions`` lists the partition values just written; only those are
+    added to the catalog. Without it every partition folder is recovered.
+    """
+    created = False
     if not spark.catalog.tableExists(name):
         data = [f for f in df.schema.fields if f.name not in partition_by]
         parts = [df.schema[c] for c in partition_by]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
         clause = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{clause} LOCATION '{path}'")
+        created = True
     if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if partitions is None or created:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        else:
+            specs = [_partition_spec(row, partition_by) for row in partitions]
+            specs = [s for s in specs if s is not None]
+            if specs:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(specs))
+            if len(specs) < len(partitions):
+                spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
+def _sql_literal(value) -> str | None:
+    if value is None:
+        return None
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_spec(row, partition_by: Sequence[str]) -> str | None:
+    """``PARTITION (a=1, b='x')``, or None for a NULL value (recovered instead)."""
+    values = [_sql_literal(row[c]) for c in partition_by]
+    if any(v is None for v in values):
+        return None
+    return "PARTITION (" + ", ".join(f"`{c}`={v}" for c, v in zip(partition_by, values)) + ")"
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -84,6 +119,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_stored(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: str | None = None
 ) -> DataFrame:
@@ -100,6 +141,13 @@ def read_stored(
 # -- writes ------------------------------------------------------------------
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write, so
+    each partition folder gets few files; adaptive execution splits a
+    partition value too big for one task and merges small ones."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,
@@ -120,7 +168,7 @@ def write_table(
         staging = warehouse.scratch(f"{table}-rewrite")
         df.write.mode("overwrite").parquet(staging)
         df = spark.read.parquet(staging)
-    writer = df.write.mode("overwrite")
+    writer = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -146,7 +194,8 @@ def replace_partitions(
     if not table_exists(spark, name):
         return write_table(spark, df, warehouse, zone, table, partition_by)
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -184,12 +233,34 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe
     return reduce(lambda a, b: a & b, conds)
 
 
-def touched_partition_values(source: DataFrame, partition_by: Sequence[str]) -> list | None:
+def touched_partition_values(
+    source: DataFrame, partition_by: Sequence[str], keys: Sequence[str] | None = None, allow_null_keys: bool = False
+) -> list | None:
     """The partition values ``source`` touches, or None when there are more
-    than :data:`MAX_LISTED_PARTITIONS` (the caller then prunes with a semi join)."""
-    touched = source.select(*partition_by).distinct()
-    sample = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    return None if len(sample) > MAX_LISTED_PARTITIONS else sample
+    than :data:`MAX_LISTED_PARTITIONS` (the caller then prunes with a semi join).
+
+    With ``keys`` the same pass also enforces the key rules (unique, and
+    not NULL unless allowed), raising :class:`BatchRejected`; the keys must
+    determine the partition.
+    """
+    if keys is None:
+        touched = source.select(*partition_by).distinct()
+        sample = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+        return None if len(sample) > MAX_LISTED_PARTITIONS else sample
+    group = list(dict.fromkeys([*keys, *partition_by]))
+    per_key = source.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), _any_null(keys).alias("_null"))
+    per_part = per_key.groupBy(*partition_by).agg(
+        F.max("_n").alias("_max"), F.count_if("_null").alias("_nulls")
+    )
+    sample = per_part.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(sample) > MAX_LISTED_PARTITIONS:
+        check_keys(source, keys, allow_null_keys)
+        return None
+    if any(r["_max"] > 1 for r in sample):
+        raise BatchRejected(f"a key of {list(keys)} occurs more than once in the batch")
+    if not allow_null_keys and any(r["_nulls"] for r in sample):
+        raise BatchRejected(f"the batch holds NULL values in key columns {list(keys)}")
+    return sample
 
 
 def partition_filter(values: list, partition_by: Sequence[str]) -> Column:
@@ -210,6 +281,7 @@ def upsert(
     keys: Sequence[str],
     partition_by: Sequence[str],
     null_safe: bool = False,
+    checked: bool = False,
 ) -> str:
     """Merge ``source`` into a stored table on ``keys``.
 
@@ -217,21 +289,23 @@ def upsert(
     replaced whole, new rows are inserted and nothing is deleted. The keys
     must determine the partition, so only touched partitions are read and
     rewritten. Repeated or (unless ``null_safe``) NULL source keys reject
-    the batch before anything is written; an empty batch is a no-op.
+    the batch before anything is written (``checked`` says the caller
+    already did); an empty batch is a no-op.
     """
     path = warehouse.path(zone, table)
     name = warehouse.name(zone, table)
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_keys(source, keys, allow_null_keys=null_safe)
         if not table_exists(spark, name):
-            if source.isEmpty():
-                return path
+            if not checked:
+                check_keys(source, keys, allow_null_keys=null_safe)
             return write_table(spark, source, warehouse, zone, table, partition_by)
-        values = touched_partition_values(source, partition_by)
+        values = touched_partition_values(
+            source, partition_by, None if checked else keys, allow_null_keys=null_safe
+        )
         if values == []:
             return path
-        target = spark.read.parquet(path)
+        target = spark.read.schema(source.schema).parquet(path)
         if values is not None:
             target = target.filter(partition_filter(values, partition_by))
         else:
@@ -240,15 +314,16 @@ def upsert(
         kept = target.join(incoming, _key_match(target, incoming, keys, null_safe), "left_anti")
         merged = kept.unionByName(source.select(*target.columns))
         staging = warehouse.scratch(f"{table}-merge")
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+        clustered(merged, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
         (
-            spark.read.parquet(staging)
+            spark.read.schema(merged.schema)
+            .parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
         )
-        register_table(spark, name, path, target, partition_by)
+        register_table(spark, name, path, target, partition_by, values)
         remove_own_folder(spark, staging)
         return path
     finally:

@@ -26,6 +26,28 @@ from paddock.warehouse import PRESENTATION, PROCESSED, Warehouse
 
 QUALITY = "quality"
 
+PROCESSED_SCHEMAS = {
+    "circuits": "circuit_id STRING, circuit_name STRING, circuit_country STRING, circuit_locality STRING, "
+    "lat STRING, long STRING, url STRING, ingestion_date DATE",
+    "constructors": "constructor_id STRING, constructors_name STRING, constructors_nationality STRING, "
+    "ingestion_date DATE",
+    "drivers": "driver_id STRING, family_name STRING, given_name STRING, date_of_birth DATE, "
+    "driver_nationality STRING, driver_number INT, ingestion_date DATE",
+    "races": "race_id STRING, circuit_id STRING, race_date DATE, race_time STRING, race_name STRING, "
+    "round INT, ingestion_date DATE, season INT",
+    "results": "race_id STRING, circuit_id STRING, constructor_id STRING, driver_id STRING, total_time STRING, "
+    "grid INT, laps INT, car_number INT, points INT, position INT, status STRING, ingestion_date DATE, season INT",
+    "qualifying": "race_id STRING, circuit_id STRING, constructor_id STRING, driver_id STRING, q1 STRING, "
+    "q2 STRING, q3 STRING, car_number INT, position INT, ingestion_date DATE, season INT",
+}
+RACE_RESULTS_SCHEMA = (
+    "round INT, race_name STRING, race_date DATE, circuit_country STRING, circuit_locality STRING, "
+    "driver_name STRING, driver_nationality STRING, car_number INT, constructors_name STRING, grid INT, "
+    "laps INT, total_time STRING, points INT, position INT, status STRING, race_id STRING, "
+    "constructor_id STRING, driver_id STRING, circuit_id STRING, ingestion_date DATE, created_date TIMESTAMP, "
+    "season INT"
+)
+
 
 @dataclass
 class StepReport:
@@ -34,29 +56,91 @@ class StepReport:
     table: str
     checks: dict[str, DataFrame]
 
+    def rows(self) -> DataFrame:
+        """The checks in one shape: table, check, key (JSON of the key
+        values), column_name, count, missing."""
+        frames = []
+        for check, df in self.checks.items():
+            cols = set(df.columns)
+            if {"column_name", "nulls", "missing"} <= cols:
+                frames.append(
+                    df.select(
+                        F.lit(self.table).alias("table"),
+                        F.lit(check).alias("check"),
+                        F.lit(None).cast("string").alias("key"),
+                        "column_name",
+                        F.col("nulls").cast("long").alias("count"),
+                        F.col("missing").cast("long"),
+                    )
+                )
+            else:
+                count_col = "count" if "count" in cols else "rows"
+                keys = [c for c in df.columns if c not in (count_col, "ingestion_date")]
+                frames.append(
+                    df.select(
+                        F.lit(self.table).alias("table"),
+                        F.lit(check).alias("check"),
+                        (F.to_json(F.struct(*keys)) if keys else F.lit(None).cast("string")).alias("key"),
+                        F.lit(None).cast("string").alias("column_name"),
+                        F.col(count_col).cast("long").alias("count"),
+                        F.lit(None).cast("long").alias("missing"),
+                    )
+                )
+        union = frames[0]
+        for f in frames[1:]:
+            union = union.unionByName(f)
+        return union
+
+
+def keep_reports_of(spark: SparkSession, warehouse: Warehouse, reports: list[StepReport], date: dt.date) -> None:
+    """Store the load checks of a batch as ``quality/load_checks/ingestion_date=D``
+    in one job; rerunning a date replaces its checks."""
+    if not reports:
+        return
+    union = reports[0].rows()
+    for r in reports[1:]:
+        union = union.unionByName(r.rows())
+    (
+        union.withColumn("ingestion_date", F.lit(date))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingestion_date")
+        .parquet(warehouse.path(QUALITY, "load_checks"))
+    )
+
 
-def _keep_reports(spark: SparkSession, warehouse: Warehouse, report: StepReport, date: dt.date) -> None:
-    """Store a step's checks under ``quality/<table>_<check>/ingestion_date=D``."""
-    for check, df in report.checks.items():
-        path = warehouse.path(QUALITY, f"{report.table}_{check}")
-        stamped = df.withColumn("ingestion_date", F.lit(date))
-        (
-            stamped.coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingestion_date")
-            .parquet(path)
+def snapshot_sizes(pages: dict[str, DataFrame], date: dt.date, names) -> dict[str, int]:
+    """Record counts of several snapshot feeds for one date, in one job,
+    summed from list sizes without flattening."""
+    frames = []
+    for name in names:
+        spec = FEEDS[name].pages
+        frames.append(
+            pages[name]
+            .filter(F.col("file_date") == F.lit(date))
+            .select(F.lit(name).alias("feed"), F.size(F.coalesce(F.col(spec.record_path), F.array())).alias("n"))
         )
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    counts = {r["feed"]: r["records"] for r in union.groupBy("feed").agg(F.sum("n").alias("records")).collect()}
+    return {name: int(counts.get(name) or 0) for name in names}
 
 
 def processed_path(warehouse: Warehouse, name: str) -> str:
     return warehouse.path(PROCESSED, name)
 
 
+def processed_schema(name: str) -> str:
+    """Stored schema of a processed API table (declared, so reads skip footers)."""
+    return PROCESSED_SCHEMAS[name]
+
+
 def read_processed(spark: SparkSession, warehouse: Warehouse, name: str, stored: bool = False) -> DataFrame:
     feed = FEEDS[name]
     cols = [*feed.output, *feed.stored_extra] if stored else list(feed.output)
-    return storage.read_stored(spark, processed_path(warehouse, name), cols)
+    return storage.read_stored(spark, processed_path(warehouse, name), cols, processed_schema(name))
 
 
 def ingest_feed(
@@ -65,28 +149,35 @@ def ingest_feed(
     name: str,
     date: dt.date,
     warehouse: Warehouse,
-    keep_reports: bool = True,
+    keep_reports: bool = False,
+    nonempty: bool | None = None,
+    with_reports: bool = True,
 ) -> StepReport:
     """Load one batch date of an API feed into its processed table.
 
     Snapshot feeds replace the table whole and refuse an empty snapshot;
     results and qualifying are upserted on the four ids and refuse NULL
     keys; an empty fact batch is a no-op. ``pages`` may hold other dates;
-    only ``date`` is read.
+    only ``date`` is read. The returned checks are lazy; with
+    ``keep_reports`` they are stored at once. ``nonempty`` passes a
+    snapshot's emptiness when the caller already measured it; without
+    ``with_reports`` no checks are planned.
     """
     feed = FEEDS[name]
     batch_pages = pages.filter(F.col("file_date") == F.lit(date))
     records = typed_records(batch_pages, feed)
     clean = dedupe_batches(records, feed)
-    report = StepReport(
-        name,
-        {
+    checks = {}
+    if with_reports or keep_reports:
+        checks = {
             "duplicates": duplicate_report(records, feed),
             "missing": missing_profile(clean.select(*feed.output), name),
-        },
-    )
+        }
+    report = StepReport(name, checks)
     if name in SNAPSHOT_FEEDS:
-        if records.isEmpty():
+        if nonempty is None:
+            nonempty = not records.isEmpty()
+        if not nonempty:
             raise storage.BatchRejected(f"{name}: the snapshot of {date} holds no records")
         storage.write_table(spark, clean.select(*feed.output), warehouse, PROCESSED, name, feed.partition_by)
     else:
@@ -100,7 +191,7 @@ def ingest_feed(
             feed.partition_by,
         )
     if keep_reports:
-        _keep_reports(spark, warehouse, report, date)
+        keep_reports_of(spark, warehouse, [report], date)
     return report
 
 
@@ -135,11 +226,11 @@ def ingest_legacy(
         .partitionBy("file_date")
         .parquet(warehouse.path("quarantine", feed.table))
     )
-    storage.upsert(spark, clean, warehouse, PROCESSED, feed.table, feed.keys, ("race_id",))
+    storage.upsert(spark, clean, warehouse, PROCESSED, feed.table, feed.keys, ("race_id",), checked=True)
     stored = read_legacy_table(spark, warehouse, feed)
     report = StepReport(feed.table, {"rows_per_race": rows_per_race(stored, feed.table)})
     if keep_reports:
-        _keep_reports(spark, warehouse, report, date)
+        keep_reports_of(spark, warehouse, [report], date)
     return report
 
 
@@ -167,19 +258,25 @@ def race_results_step(spark: SparkSession, date: dt.date, warehouse: Warehouse,
         read_processed(spark, warehouse, "drivers"),
         read_processed(spark, warehouse, "constructors"),
     )
-    storage.upsert(spark, rows, warehouse, PRESENTATION, "race_results", marts.RACE_RESULTS_KEYS, ("season",))
+    # keys are unique and present: the batch's results were validated on load
+    # and each inner join matches at most one row of a deduped snapshot
+    storage.upsert(
+        spark, rows, warehouse, PRESENTATION, "race_results", marts.RACE_RESULTS_KEYS, ("season",), checked=True
+    )
     stored = read_race_results(spark, warehouse)
     report = StepReport(
         "race_results",
         {"rows_per_race": rows_per_key(stored, "race_id"), "rows": stored.agg(F.count(F.lit(1)).alias("rows"))},
     )
     if keep_reports:
-        _keep_reports(spark, warehouse, report, date)
+        keep_reports_of(spark, warehouse, [report], date)
     return report
 
 
 def read_race_results(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return storage.read_stored(spark, warehouse.path(PRESENTATION, "race_results"), marts.RACE_RESULTS_COLUMNS)
+    return storage.read_stored(
+        spark, warehouse.path(PRESENTATION, "race_results"), marts.RACE_RESULTS_COLUMNS, RACE_RESULTS_SCHEMA
+    )
 
 
 def scored_finishes_step(spark: SparkSession, warehouse: Warehouse) -> None:
