@@ -1,6 +1,7 @@
 """Column-level helpers shared by feeds and marts (all JVM-side expressions)."""
 
 from paddock.functions.scalars import (
+    StructRef,
     date_parts,
     flag_when,
     full_name,
@@ -13,6 +14,7 @@ from paddock.functions.scalars import (
 )
 
 __all__ = [
+    "StructRef",
     "date_parts",
     "flag_when",
     "full_name",

@@ -64,9 +64,32 @@ def position_score(position: ColumnLike) -> Column:
     return F.lit(11) - _col(position)
 
 
-def flag_when(predicate: Column, value: ColumnLike = F.lit(True)) -> Column:
-    """``value`` where the predicate holds, else NULL (for count/any style aggregates)."""
-    return F.when(predicate, _col(value) if isinstance(value, str) else value)
+def flag_when(predicate: Column, value: ColumnLike | None = None) -> Column:
+    """``value`` (default true) where the predicate holds, else NULL, for
+    count and any style aggregates."""
+    return F.when(predicate, F.lit(True) if value is None else _col(value))
+
+
+class StructRef:
+    """A named struct column whose fields are reached lazily: ``StructRef("r").Location.lat``.
+
+    Built on attribute access, so modules can name struct aliases at import
+    time without an active session.
+    """
+
+    def __init__(self, name: str):
+        self._name = name
+
+    def __getattr__(self, field: str) -> Column:
+        if field.startswith("_"):
+            raise AttributeError(field)
+        return F.col(self._name)[field]
+
+    def __getitem__(self, field: str) -> Column:
+        return F.col(self._name)[field]
+
+    def column(self) -> Column:
+        return F.col(self._name)
 
 
 def round_half_up_ratio(total: ColumnLike, count: ColumnLike, scale: int = 2) -> Column:

@@ -15,12 +15,27 @@ from pyspark.sql import functions as F
 _RN = "__rn"
 
 
-def _order(spec: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in spec]
+def latest(name: str) -> tuple[str, str]:
+    """Order term: greatest value first, NULLs last."""
+    return (name, "desc")
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """First row per key under ``order``; plain column names sort ascending, NULLs first.
+def _term(c) -> Column:
+    if isinstance(c, str):
+        return F.col(c).asc_nulls_first()
+    if isinstance(c, tuple):
+        return F.col(c[0]).desc_nulls_last()
+    return c
+
+
+def _order(spec: Sequence) -> list[Column]:
+    return [_term(c) for c in spec]
+
+
+def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """First row per key under ``order``: plain names sort ascending with
+    NULLs first, :func:`latest` terms descending with NULLs last, and
+    Columns as given.
 
     NULL keys form one group. To make the survivor independent of input
     order, ``order`` should end with every remaining column.

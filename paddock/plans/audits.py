@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions import full_name, lenient_int, race_key
+from paddock.functions import StructRef, full_name, lenient_int, race_key
 from paddock.plans.feeds import FEEDS, explode_pages
 from paddock.sources.pages import PAGE_FEEDS
 
-R = F.col("r")
-E = F.col("e")
+R = StructRef("r")
+E = StructRef("e")
 
 PAGE_LIMIT = 1000
 

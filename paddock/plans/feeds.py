@@ -15,13 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions import lenient_int, race_key, strict_date
-from paddock.operators.dedupe import dedupe
+from paddock.functions import StructRef, lenient_int, race_key, strict_date
+from paddock.operators.dedupe import dedupe, latest
 from paddock.operators.quality import duplicate_keys
 from paddock.sources.pages import PAGE_FEEDS, PageFeed, read_pages
 
-R = F.col("r")
-E = F.col("e")
+R = StructRef("r")
+E = StructRef("e")
 
 
 def _circuits() -> list[Column]:
@@ -158,7 +158,7 @@ FEEDS: dict[str, Feed] = {
         _races,
         _RA,
         ("race_id",),
-        (F.col("race_date").desc_nulls_last(), *_rest(_RA, "race_id", "race_date")),
+        (latest("race_date"), *_rest(_RA, "race_id", "race_date")),
         partition_by=("season",),
     ),
     "results": Feed(
