@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paddock.operators import storage
 from paddock.operators.quality import preview
 from paddock.plans import audits, control, legacy, marts, pipeline
-from paddock.plans.feeds import FEEDS, last_batch_date
+from paddock.plans.feeds import FEEDS, batch_dates, last_batch_date
 from paddock.plans.ingest import (
     ingest_feed,
     ingest_legacy,
@@ -471,7 +471,8 @@ def ingest_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     wh = run_warehouse(spark, "new-batches")
     raw = f"{wh.root}/raw"
+    dates = batch_dates(spark, tables_dir)
     for name, pages in pipeline.load_pages(spark, tables_dir).items():
-        land_pages(pages, raw, name)
+        land_pages(pages, raw, name, dates)
     run_batch_watcher(spark, raw, wh, f"{wh.root}/_checkpoints/batches").awaitTermination()
     return processing_log(spark, wh)

@@ -78,12 +78,14 @@ def land_lap_csv(rows: DataFrame, path: str) -> None:
     """Write lap rows as headerless CSV, one folder per ``file_date``.
 
     NULL is written as an empty field; an empty string is quoted, so both
-    survive a read back.
+    survive a read back. Landing a date again replaces only that date's
+    folder.
     """
     (
         rows.select(*LAP_TIMES.field_names, "file_date")
         .repartition("file_date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("header", False)
         .partitionBy("file_date")
         .csv(path)
@@ -107,6 +109,7 @@ def land_pit_json(rows: DataFrame, path: str) -> None:
     The document is ``[`` on its own line, one object per line with a
     leading comma on all but the first, then ``]``. Each date goes to one
     task, which streams its rows in a fixed order; NULL fields are omitted.
+    Landing a date again replaces only that date's folder.
     """
     fields = PIT_STOPS.field_names
     # a total order over whole rows; identical rows may swap without changing the text
@@ -132,6 +135,7 @@ def land_pit_json(rows: DataFrame, path: str) -> None:
         .sortWithinPartitions("file_date", "part", "seq")
         .select("file_date", "value")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_date")
         .text(path)
     )
