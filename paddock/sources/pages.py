@@ -56,12 +56,17 @@ class PageFeed:
         return f"MRData.{self.container}.{self.list_field}"
 
     @property
-    def schema(self) -> str:
+    def envelope(self) -> str:
+        """Schema of one response document."""
         return (
-            f"file_date DATE, MRData STRUCT<{_ENVELOPE}, {self.container}: "
+            f"MRData STRUCT<{_ENVELOPE}, {self.container}: "
             f"STRUCT<{self.list_field}: ARRAY<STRUCT<{self.record}>>>>"
         )
 
+    @property
+    def schema(self) -> str:
+        return f"file_date DATE, {self.envelope}"
+
 
 CIRCUITS = PageFeed("circuits", "circuit_pages", "CircuitTable", "Circuits", CIRCUIT_RECORD)
 CONSTRUCTORS = PageFeed(
