@@ -5,6 +5,7 @@ from paddock.functions.scalars import (
     date_parts,
     flag_when,
     full_name,
+    lap_time_ms,
     lenient_int,
     position_score,
     race_key,
@@ -18,6 +19,7 @@ __all__ = [
     "date_parts",
     "flag_when",
     "full_name",
+    "lap_time_ms",
     "lenient_int",
     "position_score",
     "race_key",

@@ -109,6 +109,17 @@ def round_half_up_ratio(total: ColumnLike, count: ColumnLike, scale: int = 2) ->
     return F.when(n > 0, signed.cast("double") / F.lit(float(factor)))
 
 
+def lap_time_ms(c: ColumnLike) -> Column:
+    """A session or lap time text ``m:ss.fff`` (or ``ss.fff``) in milliseconds;
+    NULL for anything else, including ''."""
+    text = _col(c)
+    pattern = r"^(?:([0-9]+):)?([0-5]?[0-9])\.([0-9]{3})$"
+    minutes = F.coalesce(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("int"), F.lit(0))
+    seconds = F.regexp_extract(text, pattern, 2).cast("int")
+    millis = F.regexp_extract(text, pattern, 3).cast("int")
+    return F.when(text.rlike(pattern), (minutes * 60 + seconds) * 1000 + millis)
+
+
 def date_parts(c: ColumnLike) -> Column:
     """A date (or yyyy-mm-dd text) as a struct of zero-padded year, month, day text."""
     d = F.to_date(_col(c))

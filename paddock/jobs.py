@@ -312,6 +312,14 @@ def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.driver_career_summary(ArchiveState(spark, tables_dir).race_results)
 
 
+def grid_to_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.grid_to_finish(ArchiveState(spark, tables_dir).race_results)
+
+
+def pole_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.pole_positions(ArchiveState(spark, tables_dir).table("qualifying"))
+
+
 def export_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export race_results to an in-process database (seen only by this
     process) and read the table back."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions import full_name, position_score
+from paddock.functions import full_name, lap_time_ms, position_score
 from paddock.operators.ranking import count_and_mean, having_count, rank_by, top_k_with_ties
 
 RACE_RESULTS_COLUMNS = (
@@ -216,3 +216,27 @@ def driver_career_summary(race_results: DataFrame) -> DataFrame:
         F.max("season").alias("last_season"),
         F.count_distinct("constructors_name").alias("teams"),
     )
+
+
+def grid_to_finish(race_results: DataFrame) -> DataFrame:
+    """Per season and driver id: classified finishes with a grid slot, and
+    the mean, best and worst places gained from grid to finish (grid 0, a
+    pit-lane start, and unclassified finishes are left out)."""
+    rows = race_results.filter(
+        F.col("position").isNotNull() & F.col("grid").isNotNull() & (F.col("grid") > 0)
+    ).withColumn("_gain", F.col("grid") - F.col("position"))
+    return rows.groupBy("season", "driver_id").agg(
+        F.count(F.lit(1)).alias("finishes"),
+        F.avg("_gain").alias("mean_gained"),
+        F.max("_gain").alias("best_gained"),
+        F.min("_gain").alias("worst_gained"),
+    )
+
+
+def pole_positions(qualifying: DataFrame) -> DataFrame:
+    """The qualifier in first position of every race, with the best of its
+    session times in milliseconds (NULL when no time parses)."""
+    best = F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3"))
+    return qualifying.filter(F.col("position") == 1).select(
+        "race_id", "driver_id", "constructor_id", best.alias("best_ms")
+    )
