@@ -108,7 +108,12 @@ def _declared_total() -> F.Column:
 
 
 def page_completeness(pages_by_feed: dict[str, DataFrame]) -> DataFrame:
-    """Per feed and batch date: declared total against pages and records received."""
+    """Per feed and batch date: declared total against pages and records received.
+
+    Expected offsets (one row per thousand declared records) are matched to
+    the received ones with an anti join, so a response of any size is
+    checked without gathering its offsets into one row.
+    """
     frames = []
     for feed, pages in pages_by_feed.items():
         spec = PAGE_FEEDS[feed]
@@ -129,33 +134,36 @@ def page_completeness(pages_by_feed: dict[str, DataFrame]) -> DataFrame:
                 F.lit(0),
                 lambda acc, r: acc + F.size(F.coalesce(r[spec.inner_list], F.array())),
             )
-        per_page = distinct_pages.select(
-            "file_date", size.cast("long").alias("_records"), F.col("MRData.offset").alias("_offset")
-        )
-        received = per_page.groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("distinct_pages"),
-            F.sum("_records").alias("records"),
-            F.collect_set("_offset").alias("_offsets"),
-        )
-        joined = stats.join(received, "file_date")
-        expected = F.sequence(
-            F.lit(0).cast("long"), F.greatest(F.col("declared") - 1, F.lit(0)).cast("long"), F.lit(PAGE_LIMIT).cast("long")
+        received = distinct_pages.groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("distinct_pages"), F.sum(size.cast("long")).alias("records")
         )
-        missing = F.size(
-            F.filter(
-                F.when(F.col("declared") > 0, expected).otherwise(F.array().cast("array<long>")),
-                lambda o: ~F.array_contains(F.col("_offsets"), o.cast("string")),
+        expected = (
+            stats.filter(F.col("declared") > 0)
+            .select(
+                "file_date",
+                F.explode(
+                    F.sequence(F.lit(0).cast("long"), (F.col("declared") - 1).cast("long"), F.lit(PAGE_LIMIT).cast("long"))
+                ).alias("_n"),
             )
+            .select("file_date", F.col("_n").cast("string").alias("_offset"))
+        )
+        landed = distinct_pages.select("file_date", F.col("MRData.offset").alias("_offset")).distinct()
+        missing = (
+            expected.join(landed, ["file_date", "_offset"], "left_anti")
+            .groupBy("file_date")
+            .agg(F.count(F.lit(1)).alias("missing_offsets"))
         )
         frames.append(
-            joined.select(
+            stats.join(received, "file_date")
+            .join(missing, "file_date", "left")
+            .select(
                 F.lit(feed).alias("feed"),
                 "file_date",
                 "declared",
                 "pages",
                 "distinct_pages",
                 "records",
-                missing.cast("long").alias("missing_offsets"),
+                F.coalesce("missing_offsets", F.lit(0)).cast("long").alias("missing_offsets"),
             )
         )
     union = frames[0]

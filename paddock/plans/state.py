@@ -57,12 +57,19 @@ class ArchiveState:
     def race_results(self) -> DataFrame:
         """Each accepted results batch joined with the snapshots of its own date,
         then the latest row per key: the mart after upserting every batch."""
+        results = self.accepted_batches("results")
+        # snapshots only of the dates that carry results: one row per batch date
+        dates = results.select("ingestion_date").distinct()
+
+        def dims(name: str) -> DataFrame:
+            return self.batches(name).join(dates, "ingestion_date", "left_semi")
+
         per_batch = marts.denormalise(
-            self.accepted_batches("results"),
-            self.batches("races"),
-            self.batches("circuits"),
-            self.batches("drivers"),
-            self.batches("constructors"),
+            results,
+            dims("races"),
+            dims("circuits"),
+            dims("drivers"),
+            dims("constructors"),
             same_batch=True,
             created=self.created,
         )
