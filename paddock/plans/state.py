@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from paddock.operators.history import accumulate, rejected_batches, snapshot_as_of
 from paddock.operators.dedupe import latest_per_key
 from paddock.plans import marts
-from paddock.plans.feeds import FEEDS, FOUR_IDS, processed_batches
-from paddock.sources.pages import SNAPSHOT_FEEDS
+from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_delivery, processed_batches
+from paddock.sources.pages import SNAPSHOT_FEEDS, read_pages
 
 
 class ArchiveState:
@@ -30,6 +30,7 @@ class ArchiveState:
         self.date = date
         self.created = created
         self._batches: dict[str, DataFrame] = {}
+        self._snapshots: dict[str, DataFrame] = {}
 
     def batches(self, name: str) -> DataFrame:
         """Deduped rows of every batch up to the state's date, with their dates (and
@@ -39,10 +40,21 @@ class ArchiveState:
         return self._batches[name]
 
     def stored(self, name: str) -> DataFrame:
-        """A processed table as stored (helper partition columns included)."""
+        """A processed table as stored (helper partition columns included).
+
+        A snapshot is the deduped records of its latest delivery, found first
+        so only that date is flattened; an accumulated table folds every batch.
+        """
         feed = FEEDS[name]
         if name in SNAPSHOT_FEEDS:
-            return snapshot_as_of(self.batches(name))
+            if name not in self._snapshots:
+                pages = read_pages(self.spark, self.tables_dir, feed.pages)
+                day = latest_delivery(pages, feed, self.date)
+                if day is None:
+                    self._snapshots[name] = snapshot_as_of(self.batches(name))
+                else:
+                    self._snapshots[name] = processed_batches(self.spark, self.tables_dir, name, day, upto=False)
+            return self._snapshots[name]
         return accumulate(self.batches(name), feed.upsert_keys)
 
     def table(self, name: str) -> DataFrame:
