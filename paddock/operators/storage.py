@@ -282,7 +282,7 @@ def upsert(
     partition_by: Sequence[str],
     null_safe: bool = False,
     checked: bool = False,
-) -> str:
+) -> list | None:
     """Merge ``source`` into a stored table on ``keys``.
 
     Creates the table if absent. Otherwise rows with matching keys are
@@ -291,6 +291,9 @@ def upsert(
     rewritten. Repeated or (unless ``null_safe``) NULL source keys reject
     the batch before anything is written (``checked`` says the caller
     already did); an empty batch is a no-op.
+
+    Returns the touched partition values: ``[]`` for an empty batch, None
+    when not listed (a new table, or more than the listing limit).
     """
     path = warehouse.path(zone, table)
     name = warehouse.name(zone, table)
@@ -299,12 +302,13 @@ def upsert(
         if not table_exists(spark, name):
             if not checked:
                 check_keys(source, keys, allow_null_keys=null_safe)
-            return write_table(spark, source, warehouse, zone, table, partition_by)
+            write_table(spark, source, warehouse, zone, table, partition_by)
+            return None
         values = touched_partition_values(
             source, partition_by, None if checked else keys, allow_null_keys=null_safe
         )
         if values == []:
-            return path
+            return values
         target = spark.read.schema(source.schema).parquet(path)
         if values is not None:
             target = target.filter(partition_filter(values, partition_by))
@@ -325,7 +329,7 @@ def upsert(
         )
         register_table(spark, name, path, target, partition_by, values)
         remove_own_folder(spark, staging)
-        return path
+        return values
     finally:
         source.unpersist()
 

@@ -55,6 +55,8 @@ class StepReport:
 
     table: str
     checks: dict[str, DataFrame]
+    # partitions an upsert touched: [] for an empty batch, None when unknown
+    touched: list | None = None
 
     def rows(self) -> DataFrame:
         """The checks in one shape: table, check, key (JSON of the key
@@ -181,7 +183,7 @@ def ingest_feed(
             raise storage.BatchRejected(f"{name}: the snapshot of {date} holds no records")
         storage.write_table(spark, clean.select(*feed.output), warehouse, PROCESSED, name, feed.partition_by)
     else:
-        storage.upsert(
+        report.touched = storage.upsert(
             spark,
             clean.select(*feed.output, *feed.stored_extra),
             warehouse,
