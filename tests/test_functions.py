@@ -72,3 +72,17 @@ def test_position_score_and_date_parts(spark):
     assert [r.s for r in df.select(position_score("p").alias("s")).collect()] == [10, 1]
     parts = spark.range(1).select(date_parts(F.lit("2025-03-02")).alias("d")).first().d
     assert (parts.year, parts.month, parts.day) == ("2025", "03", "02")
+
+
+def test_column_steps(spark):
+    from paddock.operators.columns import cast_columns, filter_batch, stamp_batch, stamp_time, temp_view
+
+    df = spark.createDataFrame([("12.5", "2001-02-03"), ("R", "")], "n string, d string")
+    typed = cast_columns(df, {"n": "int", "d": "date"})
+    assert [(r.n, r.d) for r in typed.collect()] == [(12, dt.date(2001, 2, 3)), (None, None)]
+    day = dt.date(2025, 3, 2)
+    stamped = stamp_time(stamp_batch(typed, day), "loaded", dt.datetime(2025, 3, 2, 12, 0))
+    assert filter_batch(stamped, day).count() == 2
+    assert stamp_batch(typed, day, "file_date", as_text=True).first().file_date == "2025-03-02"
+    temp_view(stamped, "stamped_rows")
+    assert spark.sql("SELECT count(*) AS n FROM stamped_rows").first().n == 2
