@@ -141,7 +141,10 @@ def _legacy_ingest(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
     storage.ensure_namespaces(spark, wh, (PROCESSED,))
     before = legacy.stored_state(rows, feed, date - DAY).withColumn("ingest_date", F.current_timestamp())
     storage.write_table(spark, before, wh, PROCESSED, feed.table, ("race_id",))
-    ingest_legacy(spark, rows, feed, date, wh, keep_reports=True)
+    try:
+        ingest_legacy(spark, rows, feed, date, wh, keep_reports=True)
+    except storage.BatchRejected:
+        pass  # a rejected file changes nothing: the table stays as it was
     return read_legacy_table(spark, wh, feed).drop("ingest_date")
 
 
@@ -180,7 +183,10 @@ def _fact_ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     date = _last_date(spark, tables_dir, name)
     wh = run_warehouse(spark, f"ingest-{name}")
     pipeline.backfill(spark, tables_dir, wh, date - DAY, (PROCESSED,), (name,))
-    ingest_feed(spark, read_pages(spark, tables_dir, FEEDS[name].pages), name, date, wh, keep_reports=True)
+    try:
+        ingest_feed(spark, read_pages(spark, tables_dir, FEEDS[name].pages), name, date, wh, keep_reports=True)
+    except storage.BatchRejected:
+        pass  # a batch with NULL keys changes nothing: the table stays as it was
     return read_processed(spark, wh, name)
 
 
