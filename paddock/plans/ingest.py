@@ -57,6 +57,8 @@ class StepReport:
     checks: dict[str, DataFrame]
     # partitions an upsert touched: [] for an empty batch, None when unknown
     touched: list | None = None
+    # the rows the step loaded (lazy; recomputing reads only the batch's pages)
+    batch: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """The checks in one shape: table, check, key (JSON of the key
@@ -175,7 +177,7 @@ def ingest_feed(
             "duplicates": duplicate_report(records, feed),
             "missing": missing_profile(clean.select(*feed.output), name),
         }
-    report = StepReport(name, checks)
+    report = StepReport(name, checks, batch=clean.select(*feed.output))
     if name in SNAPSHOT_FEEDS:
         if nonempty is None:
             nonempty = not records.isEmpty()
@@ -249,10 +251,24 @@ def read_legacy_table(spark: SparkSession, warehouse: Warehouse, feed: LegacyFee
 # -- marts ---------------------------------------------------------------------
 
 
-def race_results_step(spark: SparkSession, date: dt.date, warehouse: Warehouse, keep_reports: bool = True) -> StepReport:
+def race_results_step(
+    spark: SparkSession,
+    date: dt.date,
+    warehouse: Warehouse,
+    keep_reports: bool = True,
+    results_batch: DataFrame | None = None,
+) -> StepReport:
     """Denormalise batch ``date``'s processed results and upsert them into
-    the presentation race_results (partitioned by season)."""
-    results = read_processed(spark, warehouse, "results").filter(F.col("ingestion_date") == F.lit(date))
+    the presentation race_results (partitioned by season).
+
+    ``results_batch`` is the batch the results step just loaded (the rows
+    that now carry ``date``); without it they are read back from the
+    processed table. The returned report's ``touched`` lists the seasons
+    written.
+    """
+    results = results_batch
+    if results is None:
+        results = read_processed(spark, warehouse, "results").filter(F.col("ingestion_date") == F.lit(date))
     rows = marts.denormalise(
         results,
         read_processed(spark, warehouse, "races"),
@@ -262,14 +278,14 @@ def race_results_step(spark: SparkSession, date: dt.date, warehouse: Warehouse,
     )
     # keys are unique and present: the batch's results were validated on load
     # and each inner join matches at most one row of a deduped snapshot
-    storage.upsert(
+    touched = storage.upsert(
         spark, rows, warehouse, PRESENTATION, "race_results", marts.RACE_RESULTS_KEYS, ("season",), checked=True
     )
     stored = read_race_results(spark, warehouse)
-    report = StepReport(
-        "race_results",
-        {"rows_per_race": rows_per_key(stored, "race_id"), "rows": stored.agg(F.count(F.lit(1)).alias("rows"))},
-    )
+    checks = {}
+    if keep_reports:
+        checks = {"rows_per_race": rows_per_key(stored, "race_id"), "rows": stored.agg(F.count(F.lit(1)).alias("rows"))}
+    report = StepReport("race_results", checks, touched=touched)
     if keep_reports:
         keep_reports_of(spark, warehouse, [report], date)
     return report
@@ -298,13 +314,26 @@ STANDINGS = {
 }
 
 
-def standings_step(spark: SparkSession, date: dt.date, warehouse: Warehouse, table: str) -> None:
+def standings_step(
+    spark: SparkSession, date: dt.date, warehouse: Warehouse, table: str, seasons: list | None = None
+) -> None:
     """Recompute the standings of every season batch ``date`` touched, from all
-    of those seasons' race results, and rewrite only those season partitions."""
+    of those seasons' race results, and rewrite only those season partitions.
+
+    ``seasons`` (rows with a ``season`` field, as the race-results step
+    reports them) prunes the stored race results to those season
+    partitions; without it the touched seasons are found from the stored
+    rows carrying ``date``.
+    """
     race_results = read_race_results(spark, warehouse)
-    touched = marts.touched_seasons(race_results, date)
-    seasons = race_results.join(touched, race_results["season"].eqNullSafe(touched["season"]), "left_semi")
-    fresh = marts.standings(seasons, STANDINGS[table])
+    if seasons is None:
+        touched = marts.touched_seasons(race_results, date)
+        picked = race_results.join(touched, race_results["season"].eqNullSafe(touched["season"]), "left_semi")
+    elif not seasons:
+        return
+    else:
+        picked = race_results.filter(storage.partition_filter(seasons, ("season",)))
+    fresh = marts.standings(picked, STANDINGS[table])
     storage.replace_partitions(spark, fresh, warehouse, PRESENTATION, table, ("race_year",))
 
 
