@@ -8,7 +8,7 @@ from paddock.operators import storage
 from paddock.plans import legacy
 from paddock.plans.ingest import ingest_legacy, read_legacy_table
 from paddock.sources.legacy import LAP_TIMES, PIT_STOPS, land_lap_csv, land_pit_json, read_lap_csv, read_legacy, read_pit_json
-from paddock.warehouse import PROCESSED
+
 
 D1, D2, D3 = dt.date(2025, 3, 2), dt.date(2025, 3, 9), dt.date(2025, 3, 16)
 LAPS = "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int, file_date date"

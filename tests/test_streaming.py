@@ -1,8 +1,5 @@
 """Streams apply each landed file once, in date order, and survive restarts."""
 
-import datetime as dt
-
-from paddock.operators import storage
 from paddock.plans import legacy, pipeline
 from paddock.plans.feeds import batch_dates
 from paddock.plans.ingest import read_legacy_table, read_race_results
