@@ -32,13 +32,30 @@ def having_count(df: DataFrame, count_col: str, more_than: int) -> DataFrame:
     return df.filter(F.col(count_col) > F.lit(more_than))
 
 
-def rank_by(df: DataFrame, measure: str, name: str = "rk") -> DataFrame:
-    """Global rank by ``measure`` descending: ties share a rank, gaps follow.
+def rank_by(df: DataFrame, measure: str, name: str = "rk", partitions: int | None = None) -> DataFrame:
+    """Global rank by ``measure`` descending (NULLs last): ties share a rank,
+    gaps follow, as ``rank()`` over the whole table.
 
-    The window has no partition, so it runs in one task: apply it only to
-    aggregated groups (one row per driver or team), never to raw rows.
+    Computed without a single-task window: rank(m) = 1 + the number of rows
+    with a greater measure. Rows are counted per distinct measure value, the
+    values are range-partitioned in descending order, running counts are
+    taken within each range partition, and each partition's offset comes from
+    a window over one row per partition (a bounded, broadcast side).
     """
-    return df.withColumn(name, F.rank().over(Window.orderBy(F.col(measure).desc())))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(measure).desc_nulls_last()
+    values = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_ties"))
+    ranged = values.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    earlier = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_before", F.coalesce(F.sum("_ties").over(earlier), F.lit(0)))
+    totals = ranged.groupBy("_part").agg(F.sum("_ties").alias("_total"))
+    previous = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(previous), F.lit(0)).alias("_offset"))
+    ranks = within.join(F.broadcast(offsets), "_part").select(
+        F.col(measure).alias("_m"), (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(name)
+    )
+    return df.join(ranks, df[measure].eqNullSafe(ranks["_m"])).drop("_m")
 
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, name: str = "rk") -> DataFrame:

@@ -76,3 +76,21 @@ def test_unknown_driver_is_dropped_from_race_results(spark):
     got = marts.denormalise(results, races, circuits, drivers, teams).collect()
     assert [(r.driver_id, r.driver_name, r.circuit_locality) for r in got] == [("known", "Ana Bo", "Town")]
     assert len(got[0]) == 22
+
+
+def test_distributed_rank_equals_rank_over_everything(spark):
+    import random
+
+    from paddock.operators.ranking import rank_by
+
+    rng = random.Random(7)
+    values = [float(rng.randint(0, 30)) for _ in range(400)] + [None] * 5
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, m double")
+    got = {r.id: r.rk for r in rank_by(df, "m", partitions=6).collect()}
+
+    def brute(v):
+        if v is None:
+            return 1 + sum(1 for w in values if w is not None)
+        return 1 + sum(1 for w in values if w is not None and w > v)
+
+    assert got == {i: brute(v) for i, v in enumerate(values)}
