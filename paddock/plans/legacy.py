@@ -39,8 +39,9 @@ def set_aside(rows: DataFrame, feed: LegacyFeed) -> DataFrame:
 
 
 def loadable(rows: DataFrame, feed: LegacyFeed) -> DataFrame:
-    """Rows with every key column present."""
-    return renamed(rows, feed).filter(~_null_key(feed))
+    """Rows with every key column present (and a batch date, which every
+    landed file has)."""
+    return renamed(rows, feed).filter(~_null_key(feed) & F.col("file_date").isNotNull())
 
 
 def file_batch(rows: DataFrame, feed: LegacyFeed) -> DataFrame:
@@ -61,8 +62,12 @@ def stored_state(rows: DataFrame, feed: LegacyFeed, date: dt.date | None = None)
     per_file = keyed.withColumn(
         "_rows", F.count(F.lit(1)).over(Window.partitionBy("file_date", *feed.keys))
     )
-    rejected = per_file.filter(F.col("_rows") > 1).select("file_date").distinct()
-    accepted = per_file.join(rejected, "file_date", "left_anti").drop("_rows")
+    rejected = per_file.filter(F.col("_rows") > 1).select("file_date").distinct().withColumn("_rejected", F.lit(True))
+    # a left join and a NULL test rather than an anti join: the optimizer would
+    # push an anti join below the shuffle, splitting the plan into two shuffles
+    # of the rows; this way both branches reuse the one keyed exchange
+    flagged = per_file.join(F.broadcast(rejected), "file_date", "left")
+    accepted = flagged.filter(F.col("_rejected").isNull()).drop("_rows", "_rejected")
     state = latest_per_key(accepted, feed.keys, "file_date")
     return state.select(*stored_columns(feed), F.date_format("file_date", "yyyy-MM-dd").alias("file_date"))
 

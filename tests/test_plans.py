@@ -32,8 +32,9 @@ def test_marts_stay_in_the_jvm(spark, small):
 
 
 def test_legacy_fold_shuffles_once_on_its_key(spark, small):
-    plan = _plan(legacy.laps_state(read_legacy(spark, small, LAP_TIMES)))
-    keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning(race_id" in line]
-    # one keyed shuffle for the fold and one for the conflict check of each file
-    assert len(keyed) == 2
-    assert "REPARTITION_BY_COL" in plan
+    laps = legacy.laps_state(read_legacy(spark, small, LAP_TIMES))
+    laps.collect()
+    final = _plan(laps).split("== Initial Plan ==")[0]
+    # the conflict check of each file and the fold share one keyed shuffle
+    keyed = [line for line in final.splitlines() if "Exchange hashpartitioning(race_id" in line]
+    assert len(keyed) == 1 and "REPARTITION_BY_COL" in keyed[0]
