@@ -239,7 +239,8 @@ def full_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     date = _last_date(spark, tables_dir, "results")
     wh = run_warehouse(spark, "race-results")
-    pipeline.backfill(spark, tables_dir, wh, date, (PROCESSED,))
+    # the step reads the four snapshots and the results; qualifying plays no part
+    pipeline.backfill(spark, tables_dir, wh, date, (PROCESSED,), ("circuits", "races", "constructors", "drivers", "results"))
     pipeline.backfill(spark, tables_dir, wh, date - DAY, (PRESENTATION,), ("race_results",))
     race_results_step(spark, date, wh)
     return read_race_results(spark, wh)
