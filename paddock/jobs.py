@@ -221,6 +221,23 @@ def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.ingest_batch(spark, pipeline.load_pages(spark, tables_dir), date, wh)
 
 
+def load_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checks the six feeds stored while loading the last results batch:
+    keys repeated before dedupe (``duplicates``) and per column NULL and empty
+    counts after it (``missing``)."""
+    from paddock.plans.ingest import QUALITY
+
+    date = _last_date(spark, tables_dir, "results")
+    wh = run_warehouse(spark, "load-checks")
+    pipeline.backfill(spark, tables_dir, wh, date - DAY, (PROCESSED,))
+    pipeline.ingest_batch(spark, pipeline.load_pages(spark, tables_dir), date, wh, keep_reports=True, counts=False)
+    return storage.read_stored(
+        spark,
+        wh.path(QUALITY, "load_checks"),
+        ["ingestion_date", "table", "check", "key", "column_name", "count", "missing"],
+    )
+
+
 def refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     date = _last_date(spark, tables_dir, "results")
     wh = run_warehouse(spark, "refresh-batch")
