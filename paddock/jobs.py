@@ -74,42 +74,52 @@ def _stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fastest_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lap equal to its legacy race's fastest time, ties included."""
     return legacy.fastest_laps(_laps(spark, tables_dir))
 
 
 def driver_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per legacy race and driver: laps, last lap, timed laps, total, mean and best lap time."""
     return legacy.driver_race_pace(_laps(spark, tables_dir))
 
 
 def laps_led(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laps completed in first position per legacy race and driver."""
     return legacy.laps_led(_laps(spark, tables_dir))
 
 
 def position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position after the first and the last recorded lap, and places gained."""
     return legacy.position_changes(_laps(spark, tables_dir))
 
 
 def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per legacy race and driver: stops, total and longest stationary time, last stop lap."""
     return legacy.pit_stop_summary(_stops(spark, tables_dir))
 
 
 def lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile lap time per legacy race."""
     return legacy.lap_time_quantiles(_laps(spark, tables_dir))
 
 
 def lap_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running order of every legacy race lap by lap."""
     return legacy.lap_charts(_laps(spark, tables_dir))
 
 
 def gap_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elapsed race time per driver and lap, and the gap to the quickest car then."""
     return legacy.gap_to_leader(_laps(spark, tables_dir))
 
 
 def stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's legacy race split into stints between pit stops."""
     return legacy.stints(_laps(spark, tables_dir), _stops(spark, tables_dir))
 
 
 def rows_per_legacy_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lap and pit-stop rows per legacy race id, as a load check."""
     counts = legacy.rows_per_race(_laps(spark, tables_dir), "lap_times").unionByName(
         legacy.rows_per_race(_stops(spark, tables_dir), "pit_stops")
     )
@@ -117,6 +127,7 @@ def rows_per_legacy_race(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A handful of stored lap rows for a person to inspect."""
     return preview(_laps(spark, tables_dir), 5, ("race_id", "driver_id", "lap"))
 
 
@@ -149,20 +160,24 @@ def _legacy_ingest(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
 
 
 def ingest_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the last lap file onto the table of every earlier file, upserting by race, driver and lap."""
     return _legacy_ingest(spark, tables_dir, LAP_TIMES)
 
 
 def ingest_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the last pit-stop file onto the table of every earlier file, upserting by race, driver and stop."""
     return _legacy_ingest(spark, tables_dir, PIT_STOPS)
 
 
 def lap_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land lap rows as headerless CSV per batch folder and read them back."""
     path = f"{run_warehouse(spark, 'lap-csv').root}/raw/lap_times"
     land_lap_csv(read_legacy(spark, tables_dir, LAP_TIMES), path)
     return read_lap_csv(spark, path)
 
 
 def pit_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land pit stops as one multi-line JSON array per batch folder and read them back."""
     path = f"{run_warehouse(spark, 'pit-json').root}/raw/pit_stops"
     land_pit_json(read_legacy(spark, tables_dir, PIT_STOPS), path)
     return read_pit_json(spark, path)
@@ -191,30 +206,37 @@ def _fact_ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def ingest_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the last circuits snapshot into the processed table."""
     return _snapshot_ingest(spark, tables_dir, "circuits")
 
 
 def ingest_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the last constructors snapshot into the processed table."""
     return _snapshot_ingest(spark, tables_dir, "constructors")
 
 
 def ingest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the last drivers snapshot into the processed table."""
     return _snapshot_ingest(spark, tables_dir, "drivers")
 
 
 def ingest_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the last race calendar into the processed table, partitioned by season."""
     return _snapshot_ingest(spark, tables_dir, "races")
 
 
 def ingest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the last results batch onto the results of every earlier batch."""
     return _fact_ingest(spark, tables_dir, "results")
 
 
 def ingest_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the last qualifying batch onto the qualifying of every earlier batch."""
     return _fact_ingest(spark, tables_dir, "qualifying")
 
 
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the six feeds of the last results batch; row counts per processed table."""
     date = _last_date(spark, tables_dir, "results")
     wh = run_warehouse(spark, "ingest-batch")
     pipeline.backfill(spark, tables_dir, wh, date - DAY, (PROCESSED,))
@@ -239,6 +261,7 @@ def load_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the last results batch from pages to presentation; row counts per stored table."""
     date = _last_date(spark, tables_dir, "results")
     wh = run_warehouse(spark, "refresh-batch")
     pipeline.backfill(spark, tables_dir, wh, date - DAY)
@@ -246,6 +269,7 @@ def refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reset both zones and replay every landed batch in date order; the final race_results."""
     wh = run_warehouse(spark, "full-history")
     return pipeline.full_history_load(spark, tables_dir, wh).drop("created_date")
 
@@ -254,6 +278,7 @@ def full_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Denormalise the last results batch and upsert it into the presentation race_results."""
     date = _last_date(spark, tables_dir, "results")
     wh = run_warehouse(spark, "race-results")
     # the step reads the four snapshots and the results; qualifying plays no part
@@ -264,6 +289,7 @@ def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def race_results_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild race_results whole from all processed results and the latest snapshots."""
     wh = run_warehouse(spark, "race-results-rebuild")
     storage.ensure_namespaces(spark, wh, (PRESENTATION,))
     rebuilt = ArchiveState(spark, tables_dir).race_results_rebuild()
@@ -272,6 +298,7 @@ def race_results_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every top-ten finish scored eleven minus position, stored whole."""
     wh = run_warehouse(spark, "scored-finishes")
     storage.ensure_namespaces(spark, wh, (PRESENTATION,))
     storage.write_table(spark, ArchiveState(spark, tables_dir).scored_finishes, wh, PRESENTATION, "scored_finishes")
@@ -288,14 +315,17 @@ def _standings(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season driver standings after recomputing the seasons the last batch touched."""
     return _standings(spark, tables_dir, "driver_standings")
 
 
 def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season constructor standings after recomputing the seasons the last batch touched."""
     return _standings(spark, tables_dir, "constructor_standings")
 
 
 def seasons_touched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasons the last results batch wrote, which the standings recompute."""
     date = _last_date(spark, tables_dir, "results")
     return marts.touched_seasons(ArchiveState(spark, tables_dir, date).race_results, date)
 
@@ -305,42 +335,52 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers with more than 50 scored finishes, ranked by mean score."""
     return marts.ranking(_scored(spark, tables_dir), "driver_name", DRIVER_THRESHOLD)
 
 
 def team_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams with more than 100 scored finishes, ranked by mean score."""
     return marts.ranking(_scored(spark, tables_dir), "team", TEAM_THRESHOLD)
 
 
 def dominant_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time figures of the ten best-ranked drivers."""
     return marts.dominant(_scored(spark, tables_dir), "driver_name", DRIVER_THRESHOLD, TOP_K)
 
 
 def dominant_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time figures of the ten best-ranked teams."""
     return marts.dominant(_scored(spark, tables_dir), "team", TEAM_THRESHOLD, TOP_K)
 
 
 def dominant_drivers_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-season figures of the ten best-ranked drivers."""
     return marts.dominant_by_season(_scored(spark, tables_dir), "driver_name", DRIVER_THRESHOLD, TOP_K)
 
 
 def dominant_teams_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-season figures of the ten best-ranked teams."""
     return marts.dominant_by_season(_scored(spark, tables_dir), "team", TEAM_THRESHOLD, TOP_K)
 
 
 def race_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every first place in race_results with its race, driver, team and time."""
     return marts.race_winners(ArchiveState(spark, tables_dir).race_results)
 
 
 def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts, wins, podiums, points, seasons and teams per driver id."""
     return marts.driver_career_summary(ArchiveState(spark, tables_dir).race_results)
 
 
 def grid_to_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places gained from grid to finish per season and driver id."""
     return marts.grid_to_finish(ArchiveState(spark, tables_dir).race_results)
 
 
 def pole_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first qualifier of every race and its best session time."""
     return marts.pole_positions(ArchiveState(spark, tables_dir).table("qualifying"))
 
 
@@ -360,51 +400,63 @@ def export_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_result_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One untyped row per delivered result entry, race fields repeated."""
     return audits.explode_result_records(read_pages(spark, tables_dir, FEEDS["results"].pages))
 
 
 def race_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct race name, round and season in the calendar and its race id."""
     return audits.race_keys(read_pages(spark, tables_dir, FEEDS["races"].pages))
 
 
 def parse_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct numeric text of result entries and its lenient int."""
     return audits.parse_numbers(read_pages(spark, tables_dir, FEEDS["results"].pages))
 
 
 def result_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race and driver pairs delivered more than once in a results batch."""
     return audits.repeated_entries(read_pages(spark, tables_dir, FEEDS["results"].pages), "results")
 
 
 def qualifying_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race and driver pairs delivered more than once in a qualifying batch."""
     return audits.repeated_entries(read_pages(spark, tables_dir, FEEDS["qualifying"].pages), "qualifying")
 
 
 def snapshot_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids repeated within one batch date of the four snapshot feeds."""
     return audits.snapshot_duplicate_ids(_pages_by_feed(spark, tables_dir, SNAPSHOT_FEEDS))
 
 
 def page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared totals against pages and records received, per feed and date."""
     return audits.page_completeness(_pages_by_feed(spark, tables_dir, pipeline.PROCESSED_TABLES))
 
 
 def page_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page requests each landed response implies."""
     return audits.page_offsets(_pages_by_feed(spark, tables_dir, pipeline.PROCESSED_TABLES))
 
 
 def race_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last delivery of each race's results, and its lateness."""
     races = ArchiveState(spark, tables_dir).table("races")
     return audits.race_deliveries(read_pages(spark, tables_dir, FEEDS["results"].pages), races)
 
 
 def status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct finishing status and how many results carry it."""
     return audits.status_values(ArchiveState(spark, tables_dir).table("results"))
 
 
 def stored_result_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race and driver pairs stored more than once in results."""
     return audits.stored_result_duplicates(ArchiveState(spark, tables_dir).table("results"))
 
 
 def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored results the race_results joins would drop, and why."""
     state = ArchiveState(spark, tables_dir)
     return audits.orphan_results(
         state.table("results"),
@@ -416,6 +468,7 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and missing counts per processed table and column."""
     from paddock.operators.quality import missing_profile
 
     state = ArchiveState(spark, tables_dir)
@@ -427,6 +480,7 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rows_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows per race in results, qualifying and race_results."""
     state = ArchiveState(spark, tables_dir)
     return audits.rows_per_race(
         {
@@ -438,10 +492,12 @@ def rows_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both display forms of every driver's name."""
     return audits.driver_display_names(ArchiveState(spark, tables_dir).table("drivers"))
 
 
 def weekly_race_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races per 168-hour window of the weekly schedule."""
     races = ArchiveState(spark, tables_dir).table("races")
     return audits.weekly_windows(races, SCHEDULE_ANCHOR)
 
@@ -454,6 +510,7 @@ def _control(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def choose_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full or incremental load, and the URL, per control row."""
     return control.choose_load(_control(spark, tables_dir))
 
 
@@ -489,10 +546,12 @@ def _legacy_stream(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
 
 
 def stream_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the lap table current from a stream of landed lap files."""
     return _legacy_stream(spark, tables_dir, LAP_TIMES)
 
 
 def stream_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the pit-stop table current from a stream of landed pit-stop files."""
     return _legacy_stream(spark, tables_dir, PIT_STOPS)
 
 

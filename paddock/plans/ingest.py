@@ -114,16 +114,22 @@ def keep_reports_of(spark: SparkSession, warehouse: Warehouse, reports: list[Ste
     )
 
 
-def snapshot_sizes(pages: dict[str, DataFrame], date: dt.date, names) -> dict[str, int]:
-    """Record counts of several snapshot feeds for one date, in one job,
-    summed from list sizes without flattening."""
+def batch_sizes(pages: dict[str, DataFrame], date: dt.date, names) -> dict[str, int]:
+    """Records delivered for one date by several feeds (inner entries for
+    results and qualifying), in one job, summed from list sizes without
+    flattening."""
     frames = []
     for name in names:
         spec = FEEDS[name].pages
+        records = F.coalesce(F.col(spec.record_path), F.array())
+        if spec.inner_list is None:
+            size = F.size(records)
+        else:
+            size = F.aggregate(records, F.lit(0), lambda acc, r: acc + F.size(F.coalesce(r[spec.inner_list], F.array())))
         frames.append(
             pages[name]
             .filter(F.col("file_date") == F.lit(date))
-            .select(F.lit(name).alias("feed"), F.size(F.coalesce(F.col(spec.record_path), F.array())).alias("n"))
+            .select(F.lit(name).alias("feed"), size.cast("long").alias("n"))
         )
     union = frames[0]
     for f in frames[1:]:
@@ -164,8 +170,9 @@ def ingest_feed(
     keys; an empty fact batch is a no-op. ``pages`` may hold other dates;
     only ``date`` is read. The returned checks are lazy; with
     ``keep_reports`` they are stored at once. ``nonempty`` passes a
-    snapshot's emptiness when the caller already measured it; without
-    ``with_reports`` no checks are planned.
+    feed's emptiness when the caller already measured it (an empty fact
+    batch then skips the upsert); without ``with_reports`` no checks are
+    planned.
     """
     feed = FEEDS[name]
     batch_pages = pages.filter(F.col("file_date") == F.lit(date))
@@ -184,6 +191,8 @@ def ingest_feed(
         if not nonempty:
             raise storage.BatchRejected(f"{name}: the snapshot of {date} holds no records")
         storage.write_table(spark, clean.select(*feed.output), warehouse, PROCESSED, name, feed.partition_by)
+    elif nonempty is False and storage.table_exists(spark, warehouse.name(PROCESSED, name)):
+        report.touched = []
     else:
         report.touched = storage.upsert(
             spark,
