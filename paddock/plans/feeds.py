@@ -249,6 +249,25 @@ def latest_delivery(pages: DataFrame, feed: Feed, date: dt.date | None = None) -
     return filled.agg(F.max("file_date")).first()[0]
 
 
+def latest_deliveries(
+    spark: SparkSession, tables_dir: str, names, date: dt.date | None = None
+) -> dict[str, dt.date | None]:
+    """:func:`latest_delivery` of several feeds in one job (one row per feed)."""
+    frames = []
+    for name in names:
+        feed = FEEDS[name]
+        pages = read_pages(spark, tables_dir, feed.pages)
+        if date is not None:
+            pages = pages.filter(F.col("file_date") <= F.lit(date))
+        filled = pages.filter(F.size(F.coalesce(F.col(feed.pages.record_path), F.array())) > 0)
+        frames.append(filled.select(F.lit(name).alias("feed"), "file_date"))
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    found = {r["feed"]: r["latest"] for r in union.groupBy("feed").agg(F.max("file_date").alias("latest")).collect()}
+    return {name: found.get(name) for name in names}
+
+
 def last_batch_date(spark: SparkSession, tables_dir: str, name: str) -> dt.date | None:
     """The latest landed batch date of one feed."""
     return read_pages(spark, tables_dir, FEEDS[name].pages).agg(F.max("file_date")).first()[0]

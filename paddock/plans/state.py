@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from paddock.operators.history import accumulate, rejected_batches, snapshot_as_of
 from paddock.operators.dedupe import latest_per_key
 from paddock.plans import marts
-from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_delivery, processed_batches
-from paddock.sources.pages import SNAPSHOT_FEEDS, read_pages
+from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_deliveries, processed_batches
+from paddock.sources.pages import SNAPSHOT_FEEDS
 
 
 class ArchiveState:
@@ -31,6 +31,7 @@ class ArchiveState:
         self.created = created
         self._batches: dict[str, DataFrame] = {}
         self._snapshots: dict[str, DataFrame] = {}
+        self._latest: dict | None = None
 
     def batches(self, name: str) -> DataFrame:
         """Deduped rows of every batch up to the state's date, with their dates (and
@@ -48,8 +49,9 @@ class ArchiveState:
         feed = FEEDS[name]
         if name in SNAPSHOT_FEEDS:
             if name not in self._snapshots:
-                pages = read_pages(self.spark, self.tables_dir, feed.pages)
-                day = latest_delivery(pages, feed, self.date)
+                if self._latest is None:
+                    self._latest = latest_deliveries(self.spark, self.tables_dir, SNAPSHOT_FEEDS, self.date)
+                day = self._latest[name]
                 if day is None:
                     self._snapshots[name] = snapshot_as_of(self.batches(name))
                 else:
