@@ -384,6 +384,22 @@ def pole_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.pole_positions(ArchiveState(spark, tables_dir).table("qualifying"))
 
 
+def championship_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and wins accumulated per driver after every round raced in a season."""
+    return marts.championship_progression(ArchiveState(spark, tables_dir).race_results)
+
+
+def constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts, classified finishes and retirement rate per season and team."""
+    return marts.constructor_reliability(ArchiveState(spark, tables_dir).race_results)
+
+
+def qualifying_to_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying position against grid and finish for every entry in both tables."""
+    state = ArchiveState(spark, tables_dir)
+    return marts.qualifying_to_race(state.table("qualifying"), state.table("results"))
+
+
 def export_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export race_results to an in-process database (seen only by this
     process) and read the table back."""

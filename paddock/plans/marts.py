@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import full_name, lap_time_ms, position_score
@@ -240,3 +240,51 @@ def pole_positions(qualifying: DataFrame) -> DataFrame:
     return qualifying.filter(F.col("position") == 1).select(
         "race_id", "driver_id", "constructor_id", best.alias("best_ms")
     )
+
+
+def championship_progression(race_results: DataFrame) -> DataFrame:
+    """Per season, driver id and round the driver raced: points scored that
+    round (all of the driver's cars), and points and wins accumulated over
+    the season up to and including it. One running window per driver and
+    season; no driver is paired with rounds it did not race."""
+    per_round = race_results.groupBy("season", "driver_id", "round").agg(
+        F.sum("points").cast("long").alias("round_points"),
+        F.count_if(F.col("position") == 1).alias("round_wins"),
+    )
+    so_far = Window.partitionBy("season", "driver_id").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    return per_round.select(
+        "season",
+        "driver_id",
+        "round",
+        "round_points",
+        F.sum("round_points").over(so_far).alias("points_to_date"),
+        F.sum("round_wins").over(so_far).alias("wins_to_date"),
+    )
+
+
+def constructor_reliability(race_results: DataFrame) -> DataFrame:
+    """Per season and team: starts, classified finishes, retirements (no
+    classified position) and the retirement rate."""
+    agg = race_results.groupBy("season", "constructors_name").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count("position").alias("classified"),
+    )
+    return agg.select(
+        "season",
+        F.col("constructors_name").alias("team"),
+        "starts",
+        "classified",
+        (F.col("starts") - F.col("classified")).alias("retirements"),
+        ((F.col("starts") - F.col("classified")) / F.col("starts")).alias("retirement_rate"),
+    )
+
+
+def qualifying_to_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
+    """Per race entry present in both tables (matched on the four ids):
+    qualifying position, grid slot, finishing position and places gained
+    from qualifying to the finish."""
+    q = qualifying.select(*RACE_RESULTS_KEYS, F.col("position").alias("qualifying_position"))
+    r = results.select(*RACE_RESULTS_KEYS, "grid", F.col("position").alias("finish_position"))
+    return q.join(r, list(RACE_RESULTS_KEYS)).withColumn(
+        "places_gained", F.col("qualifying_position") - F.col("finish_position")
+    )
