@@ -237,22 +237,16 @@ def batch_dates(spark: SparkSession, tables_dir: str, names=("results", "races")
     return [r["file_date"] for r in union.distinct().orderBy("file_date").collect()]
 
 
-def latest_delivery(pages: DataFrame, feed: Feed, date: dt.date | None = None) -> dt.date | None:
-    """The latest batch date at or before ``date`` whose pages hold any record.
-
-    A scan of one list size per page: no flattening and no shuffle. A date
-    whose snapshot came empty is skipped, as its load fails and leaves the
-    previous snapshot in place.
-    """
-    p = pages if date is None else pages.filter(F.col("file_date") <= F.lit(date))
-    filled = p.filter(F.size(F.coalesce(F.col(feed.pages.record_path), F.array())) > 0)
-    return filled.agg(F.max("file_date")).first()[0]
-
-
 def latest_deliveries(
     spark: SparkSession, tables_dir: str, names, date: dt.date | None = None
 ) -> dict[str, dt.date | None]:
-    """:func:`latest_delivery` of several feeds in one job (one row per feed)."""
+    """Per feed, the latest batch date at or before ``date`` whose pages hold
+    any record, for several feeds in one job.
+
+    A scan of one list size per page: no flattening, no shuffle of rows. A
+    date whose snapshot came empty is skipped, as its load fails and leaves
+    the previous snapshot in place.
+    """
     frames = []
     for name in names:
         feed = FEEDS[name]

@@ -123,3 +123,16 @@ def test_null_key_batch_is_rejected(spark, warehouse):
     with pytest.raises(storage.BatchRejected):
         ingest_feed(spark, pages(spark, "results", [(D1, page)]), "results", D1, warehouse)
     assert not spark.catalog.tableExists(warehouse.name(PROCESSED, "results"))
+
+
+def test_scan_batch_reads_one_dated_raw_folder(spark, tmp_path):
+    from paddock.sources.pages import batch_folder, scan_batch
+
+    root = str(tmp_path / "raw")
+    for day, cid in ((D1, "c1"), (D2, "c2")):
+        folder = batch_folder(root, "RacingArchiveApi", "Circuit", day)
+        envelope = {"MRData": {"total": "1", "CircuitTable": {"Circuits": [{"circuitId": cid}]}}}
+        spark.createDataFrame([(json.dumps(envelope),)], "value string").write.text(folder)
+    assert folder.endswith("/Circuit/year=2025/month=03/day=09")
+    got = scan_batch(spark, root, "RacingArchiveApi", "Circuit", D2, PAGE_FEEDS["circuits"].envelope)
+    assert [r.MRData.CircuitTable.Circuits[0].circuitId for r in got.collect()] == ["c2"]
