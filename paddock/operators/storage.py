@@ -313,7 +313,8 @@ def upsert(
         if values is not None:
             target = target.filter(partition_filter(values, partition_by))
         else:
-            target = target.join(source.select(*partition_by).distinct(), list(partition_by), "left_semi")
+            touched = source.select(*partition_by).distinct()
+            target = target.join(touched, _key_match(target, touched, partition_by, True), "left_semi")
         incoming = source.select(*keys).distinct()
         kept = target.join(incoming, _key_match(target, incoming, keys, null_safe), "left_anti")
         merged = kept.unionByName(source.select(*target.columns))

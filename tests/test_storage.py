@@ -11,7 +11,7 @@ SCHEMA = "k string, v int, part int"
 
 def _rows(spark, wh, table="t"):
     df = storage.read_stored(spark, wh.path(PROCESSED, table), ["k", "v", "part"])
-    return sorted((r.k, r.v, r.part) for r in df.collect())
+    return sorted(((r.k, r.v, r.part) for r in df.collect()), key=str)
 
 
 def test_upsert_replaces_matches_and_keeps_the_rest(spark, warehouse):
@@ -93,3 +93,15 @@ def test_missing_profile_counts_empty_text_only(spark):
     )
     got = {r.column_name: (r.nulls, r.missing) for r in missing_profile(df, "t").collect()}
     assert got == {"s": (1, 2), "i": (1, 1), "d": (4, 4)}
+
+
+def test_upsert_beyond_the_listing_limit_keeps_null_partitions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_LISTED_PARTITIONS", 1)
+    storage.ensure_namespaces(spark, warehouse)
+    first = spark.createDataFrame([("a", 1, None), ("b", 2, None), ("c", 3, 1)], SCHEMA)
+    storage.upsert(spark, first, warehouse, PROCESSED, "t", ["k"], ["part"])
+    touched = storage.upsert(
+        spark, spark.createDataFrame([("a", 9, None), ("d", 4, 2)], SCHEMA), warehouse, PROCESSED, "t", ["k"], ["part"]
+    )
+    assert touched is None
+    assert _rows(spark, warehouse) == sorted([("a", 9, None), ("b", 2, None), ("c", 3, 1), ("d", 4, 2)], key=str)
