@@ -125,7 +125,6 @@ def page_completeness(pages_by_feed: dict[str, DataFrame]) -> DataFrame:
         stats = rows.groupBy("file_date").agg(
             F.max("_total").alias("declared"), F.count(F.lit(1)).alias("pages")
         )
-        distinct_pages = rows.select("file_date", "MRData").distinct()
         if spec.inner_list is None:
             size = F.size(F.coalesce(F.col(spec.record_path), F.array()))
         else:
@@ -134,8 +133,19 @@ def page_completeness(pages_by_feed: dict[str, DataFrame]) -> DataFrame:
                 F.lit(0),
                 lambda acc, r: acc + F.size(F.coalesce(r[spec.inner_list], F.array())),
             )
+        # a repeated delivery is the same page twice: pages are told apart by a
+        # SHA-256 of their JSON, so the shuffle moves a digest, not the records
+        digests = rows.select(
+            "file_date",
+            F.sha2(F.to_json("MRData"), 256).alias("_page"),
+            size.cast("long").alias("_records"),
+            F.col("MRData.offset").alias("_offset"),
+        )
+        distinct_pages = digests.groupBy("file_date", "_page").agg(
+            F.first("_records").alias("_records"), F.first("_offset").alias("_offset")
+        )
         received = distinct_pages.groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("distinct_pages"), F.sum(size.cast("long")).alias("records")
+            F.count(F.lit(1)).alias("distinct_pages"), F.sum("_records").alias("records")
         )
         expected = (
             stats.filter(F.col("declared") > 0)
@@ -147,7 +157,7 @@ def page_completeness(pages_by_feed: dict[str, DataFrame]) -> DataFrame:
             )
             .select("file_date", F.col("_n").cast("string").alias("_offset"))
         )
-        landed = distinct_pages.select("file_date", F.col("MRData.offset").alias("_offset")).distinct()
+        landed = distinct_pages.select("file_date", "_offset").distinct()
         missing = (
             expected.join(landed, ["file_date", "_offset"], "left_anti")
             .groupBy("file_date")
