@@ -2,7 +2,8 @@
 registered as views under their own names.
 
 They restate each report in another engine's SQL so tests can compare the
-Spark jobs with an independent formulation. A statement file may start
+Spark jobs with an independent formulation. A report's run-time column
+(``created_date``) has no counterpart in its statement. A statement file may start
 with ``-- uses: <state>``, naming shared CTEs (the folded processed tables
 or the stored legacy tables) placed in front of it.
 """

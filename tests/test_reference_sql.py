@@ -49,6 +49,9 @@ def tables(request, data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_reference(spark, tables, name):
     folder, con = tables
-    got = _bag(getattr(jobs, name)(spark, folder).collect())
+    df = getattr(jobs, name)(spark, folder)
+    if "created_date" in df.columns:
+        df = df.drop("created_date")  # the run time is not part of the statement
+    got = _bag(df.collect())
     expected = _bag(con.execute(reference_sql.statement(name)).fetchall())
     assert got == expected
