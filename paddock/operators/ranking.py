@@ -37,16 +37,19 @@ def rank_by(df: DataFrame, measure: str, name: str = "rk", partitions: int | Non
     gaps follow, as ``rank()`` over the whole table.
 
     Computed without a single-task window: rank(m) = 1 + the number of rows
-    with a greater measure. Rows are counted per distinct measure value, the
-    values are range-partitioned in descending order, running counts are
-    taken within each range partition, and each partition's offset comes from
-    a window over one row per partition (a bounded, broadcast side).
+    with a greater measure. Rows are counted per distinct measure value, and the
+    values are assigned to ranges by boundaries that are found once. Running
+    counts are taken within each range, and each range's offset comes from
+    a window over one row per range (a bounded, broadcast side).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(measure).desc_nulls_last()
     values = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_ties"))
-    ranged = values.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    shares = [i / n for i in range(1, n)]
+    bounds = sorted(set(values.agg(F.percentile_approx(measure, shares or [0.5])).first()[0] or []), reverse=True)
+    above = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound > F.col(measure))) if bounds else F.lit(0)
+    ranged = values.withColumn("_part", F.when(F.col(measure).isNull(), F.lit(n)).otherwise(above))
     earlier = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_before", F.coalesce(F.sum("_ties").over(earlier), F.lit(0)))
     totals = ranged.groupBy("_part").agg(F.sum("_ties").alias("_total"))
