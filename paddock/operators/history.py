@@ -26,14 +26,19 @@ def upto(batches: DataFrame, date: dt.date | None, column: str = "ingestion_date
 def snapshot_as_of(batches: DataFrame, date: dt.date | None = None, column: str = "ingestion_date") -> DataFrame:
     """Rows of the latest batch at or before ``date`` (a snapshot replaced whole each batch)."""
     b = upto(batches, date, column)
-    latest = b.agg(F.max(column).alias(column))
-    return b.join(latest, column, "left_semi")
+    return b.filter(F.col(column) == F.lit(b.agg(F.max(column)).first()[0]))
 
 
-def rejected_batches(batches: DataFrame, keys: Sequence[str], column: str = "ingestion_date") -> DataFrame:
-    """Batch dates holding a NULL key: such a batch is refused whole."""
+def accepted_batches(batches: DataFrame, keys: Sequence[str], column: str = "ingestion_date") -> DataFrame:
+    """The batches without a NULL key; one with a NULL key is refused whole.
+
+    The refused dates are found first, in one small aggregate, and left out by a
+    literal filter. So no rows are shuffled by date, where the first batch holds
+    most of them, and the filter reaches the scan.
+    """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return batches.filter(any_null).select(column).distinct()
+    refused = [row[0] for row in batches.filter(any_null).select(column).distinct().collect() if row[0] is not None]
+    return batches.filter(F.col(column).isNull() | ~F.col(column).isin(refused)) if refused else batches
 
 
 def accumulate(
@@ -42,9 +47,6 @@ def accumulate(
     """The upserted table after every batch up to ``date``: per key, the row of
     the latest accepted batch. Batches with NULL keys are left out whole.
 
-    The rejected set is one row per batch date, so joining it is cheap; the
-    per-key fold is a single keyed shuffle.
+    The per-key fold is a single keyed shuffle.
     """
-    b = upto(batches, date, column)
-    accepted = b.join(rejected_batches(b, keys, column), column, "left_anti")
-    return latest_per_key(accepted, keys, column)
+    return latest_per_key(accepted_batches(upto(batches, date, column), keys, column), keys, column)

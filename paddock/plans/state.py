@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.history import accumulate, rejected_batches, snapshot_as_of
+from paddock.operators.history import accepted_batches, accumulate, snapshot_as_of
 from paddock.operators.dedupe import latest_per_key
 from paddock.plans import marts
 from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_deliveries, processed_batches
@@ -64,19 +64,18 @@ class ArchiveState:
         return self.stored(name).select(*FEEDS[name].output)
 
     def accepted_batches(self, name: str) -> DataFrame:
-        b = self.batches(name)
-        return b.join(rejected_batches(b, FEEDS[name].upsert_keys), "ingestion_date", "left_anti")
+        return accepted_batches(self.batches(name), FEEDS[name].upsert_keys)
 
     @cached_property
     def race_results(self) -> DataFrame:
         """Each accepted results batch joined with the snapshots of its own date,
         then the latest row per key: the mart after upserting every batch."""
         results = self.accepted_batches("results")
-        # snapshots only of the dates that carry results: one row per batch date
-        dates = results.select("ingestion_date").distinct()
+        # snapshots only of the dates that carry results, as a literal filter
+        dates = [row[0] for row in results.select("ingestion_date").distinct().collect()]
 
         def dims(name: str) -> DataFrame:
-            return self.batches(name).join(dates, "ingestion_date", "left_semi")
+            return self.batches(name).filter(F.col("ingestion_date").isin(dates))
 
         per_batch = marts.denormalise(
             results,
