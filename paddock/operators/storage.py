@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from paddock.warehouse import Warehouse
 
-# Above this many touched partitions the prune is a semi join instead of a literal filter.
-MAX_LISTED_PARTITIONS = 2000
-
 
 class BatchRejected(ValueError):
     """A batch broke a load rule (NULL or repeated keys, empty snapshot); nothing was written."""
@@ -167,14 +164,14 @@ def write_table(
     if via_staging:
         staging = warehouse.scratch(f"{table}-rewrite")
         df.write.mode("overwrite").parquet(staging)
-        df = spark.read.parquet(staging)
+        df = spark.read.schema(df.schema).parquet(staging)
     writer = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     name = warehouse.name(zone, table)
     drop_table(spark, name)
-    register_table(spark, name, path, spark.read.parquet(path), partition_by)
+    register_table(spark, name, path, df, partition_by)  # an empty partitioned table has no files to infer from
     if staging:
         remove_own_folder(spark, staging)
     return path
@@ -235,36 +232,35 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe
 
 def touched_partition_values(
     source: DataFrame, partition_by: Sequence[str], keys: Sequence[str] | None = None, allow_null_keys: bool = False
-) -> list | None:
-    """The partition values ``source`` touches, or None when there are more
-    than :data:`MAX_LISTED_PARTITIONS` (the caller then prunes with a semi join).
+) -> list:
+    """The partition values ``source`` touches: as many rows as the write has
+    folders, which the catalog lists one by one in any case.
 
     With ``keys`` the same pass also enforces the key rules (unique, and
     not NULL unless allowed), raising :class:`BatchRejected`; the keys must
     determine the partition.
     """
     if keys is None:
-        touched = source.select(*partition_by).distinct()
-        sample = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-        return None if len(sample) > MAX_LISTED_PARTITIONS else sample
+        return source.select(*partition_by).distinct().collect()
     group = list(dict.fromkeys([*keys, *partition_by]))
     per_key = source.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), _any_null(keys).alias("_null"))
     per_part = per_key.groupBy(*partition_by).agg(
         F.max("_n").alias("_max"), F.count_if("_null").alias("_nulls")
     )
-    sample = per_part.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(sample) > MAX_LISTED_PARTITIONS:
-        check_keys(source, keys, allow_null_keys)
-        return None
-    if any(r["_max"] > 1 for r in sample):
+    touched = per_part.collect()
+    if any(r["_max"] > 1 for r in touched):
         raise BatchRejected(f"a key of {list(keys)} occurs more than once in the batch")
-    if not allow_null_keys and any(r["_nulls"] for r in sample):
+    if not allow_null_keys and any(r["_nulls"] for r in touched):
         raise BatchRejected(f"the batch holds NULL values in key columns {list(keys)}")
-    return sample
+    return touched
 
 
 def partition_filter(values: list, partition_by: Sequence[str]) -> Column:
-    """A literal filter selecting the listed partitions (NULL-safe)."""
+    """A literal filter selecting the listed partitions (NULL-safe), which prunes the scan."""
+    if len(partition_by) == 1:
+        column, listed = F.col(partition_by[0]), [row[partition_by[0]] for row in values]
+        present = column.isin([value for value in listed if value is not None])
+        return present | column.isNull() if None in listed else present
     terms = [
         reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_by])
         for row in values
@@ -292,8 +288,8 @@ def upsert(
     the batch before anything is written (``checked`` says the caller
     already did); an empty batch is a no-op.
 
-    Returns the touched partition values: ``[]`` for an empty batch, None
-    when not listed (a new table, or more than the listing limit).
+    Returns the touched partition values: ``[]`` for an empty batch, None for
+    a new table.
     """
     path = warehouse.path(zone, table)
     name = warehouse.name(zone, table)
@@ -309,12 +305,7 @@ def upsert(
         )
         if values == []:
             return values
-        target = spark.read.schema(source.schema).parquet(path)
-        if values is not None:
-            target = target.filter(partition_filter(values, partition_by))
-        else:
-            touched = source.select(*partition_by).distinct()
-            target = target.join(touched, _key_match(target, touched, partition_by, True), "left_semi")
+        target = spark.read.schema(source.schema).parquet(path).filter(partition_filter(values, partition_by))
         incoming = source.select(*keys).distinct()
         kept = target.join(incoming, _key_match(target, incoming, keys, null_safe), "left_anti")
         merged = kept.unionByName(source.select(*target.columns))

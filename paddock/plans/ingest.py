@@ -105,8 +105,7 @@ def keep_reports_of(spark: SparkSession, warehouse: Warehouse, reports: list[Ste
     for r in reports[1:]:
         union = union.unionByName(r.rows())
     (
-        union.withColumn("ingestion_date", F.lit(date))
-        .coalesce(1)
+        storage.clustered(union.withColumn("ingestion_date", F.lit(date)), ("table", "check"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingestion_date")
@@ -348,4 +347,4 @@ def standings_step(
 
 def read_standings(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame:
     cols = ["race_year", *[{"constructors_name": "team"}.get(c, c) for c in STANDINGS[table][1:]], "total_points", "wins"]
-    return storage.read_stored(spark, warehouse.path(PRESENTATION, table), cols)
+    return spark.table(warehouse.name(PRESENTATION, table)).select(*cols)

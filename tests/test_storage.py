@@ -95,13 +95,32 @@ def test_missing_profile_counts_empty_text_only(spark):
     assert got == {"s": (1, 2), "i": (1, 1), "d": (4, 4)}
 
 
-def test_upsert_beyond_the_listing_limit_keeps_null_partitions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_LISTED_PARTITIONS", 1)
+def test_upsert_keeps_null_partitions(spark, warehouse):
     storage.ensure_namespaces(spark, warehouse)
     first = spark.createDataFrame([("a", 1, None), ("b", 2, None), ("c", 3, 1)], SCHEMA)
     storage.upsert(spark, first, warehouse, PROCESSED, "t", ["k"], ["part"])
-    touched = storage.upsert(
-        spark, spark.createDataFrame([("a", 9, None), ("d", 4, 2)], SCHEMA), warehouse, PROCESSED, "t", ["k"], ["part"]
-    )
-    assert touched is None
+    batch = spark.createDataFrame([("a", 9, None), ("d", 4, 2)], SCHEMA)
+    touched = storage.upsert(spark, batch, warehouse, PROCESSED, "t", ["k"], ["part"])
+    assert {row.part for row in touched} == {None, 2}
     assert _rows(spark, warehouse) == sorted([("a", 9, None), ("b", 2, None), ("c", 3, 1), ("d", 4, 2)], key=str)
+
+
+def test_the_scan_is_pruned_for_any_number_of_touched_partitions(spark, warehouse):
+    storage.ensure_namespaces(spark, warehouse)
+    rows = spark.createDataFrame([("a", 1, 1), ("b", 2, 5000)], SCHEMA)
+    path = storage.write_table(spark, rows, warehouse, PROCESSED, "t", ["part"])
+    values = spark.range(3000).selectExpr("cast(id as int) part").collect()
+    pruned = spark.read.schema(SCHEMA).parquet(path).filter(storage.partition_filter(values, ["part"]))
+    assert [row.k for row in pruned.collect()] == ["a"]
+    assert len(pruned.inputFiles()) == 2  # the files of the table
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan
+
+
+def test_an_empty_partitioned_table_can_be_written_and_filled(spark, warehouse):
+    storage.ensure_namespaces(spark, warehouse)
+    empty = spark.createDataFrame([], SCHEMA)
+    storage.upsert(spark, empty, warehouse, PROCESSED, "t", ["k"], ["part"])
+    assert spark.table(warehouse.name(PROCESSED, "t")).count() == 0
+    storage.upsert(spark, spark.createDataFrame([("a", 1, 1)], SCHEMA), warehouse, PROCESSED, "t", ["k"], ["part"])
+    assert _rows(spark, warehouse) == [("a", 1, 1)]
