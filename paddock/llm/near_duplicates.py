@@ -28,6 +28,8 @@ SIGNATURE = 128
 BAND = 4
 #: Members of a band key that are compared pair by pair.
 FEW_MEMBERS = 16
+#: Members that all others of a larger band key are compared with.
+CENTRES = 4
 
 _STEP = 0x9E3779B97F4A7C15
 _RANK_BITS = 25
@@ -124,35 +126,22 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
 
 
-def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components over the links between documents that share a band key.
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents that share a band key.
 
-    Up to ``FEW_MEMBERS`` members of a key are all compared with each other. A
-    key with more of them is searched in rounds: if its members are still in
-    several components, one member, which changes with the key and the round,
-    is compared with those of the other components. So the work of a round
-    grows with the number of members and not with its square. The search ends
-    with the first round that finds no link.
+    Up to ``FEW_MEMBERS`` members of a key are all paired with each other. Of
+    more members, each is paired with ``CENTRES`` of them, which change from
+    key to key. So the pairs grow with the number of members and not with its
+    square, and a large group is still joined through the many keys it shares.
     """
     few = members.where(F.col("size") <= FEW_MEMBERS).select("band", F.col("node").alias("a"))
-    pairs = few.join(few.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b").distinct()
-    links = written(_similar(pairs, sets), "links")
-    many = members.where(F.col("size") > FEW_MEMBERS)
-    number, found = 0, components(links)
-    while True:
-        current = many.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        chosen = F.min(F.struct(F.xxhash64("node", "band", F.lit(number)).alias("draw"), "node", "root")).alias("centre")
-        centres = current.groupBy("band").agg(chosen, F.min("root").alias("low"), F.max("root").alias("high"))
-        met = join_spread(current, centres.where("low < high").select("band", "centre"), "band", "node")
-        pairs = (
-            met.where("root != centre.root")
-            .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-            .distinct()
-        )
-        links = written(_similar(pairs, sets), "links")
-        if links.isEmpty():
-            return found
-        number, found = number + 1, components(links.union(found))
+    close = few.join(few.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b")
+    many = members.where(F.col("size") > FEW_MEMBERS).select("band", "node")
+    drawn = [F.min(F.struct(F.xxhash64("node", "band", F.lit(k)).alias("draw"), "node")) for k in range(CENTRES)]
+    centres = many.groupBy("band").agg(F.array_distinct(F.array(*(d["node"] for d in drawn))).alias("centres"))
+    met = join_spread(many, centres, "band", "node").select("node", F.explode("centres").alias("centre"))
+    far = met.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    return close.union(far).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,7 +165,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(join_spread(banded, shared, "band", "node"), "members")
     sets = docs.join(members.select(F.col("node").alias(key)).distinct(), key, "left_semi")
-    found = _linked(members, written(_full_sets(sets, key, text), "sets"))
+    links = _similar(_candidates(members), written(_full_sets(sets, key, text), "sets"))
+    found = components(links)
 
     out = rows.select("doc", "n_shingles", "node").join(found, "node", "left")
     kind = docs.schema[key].dataType
