@@ -98,7 +98,7 @@ def identify(pages: DataFrame, docs: DataFrame, key: str = "page_id", url: str =
     declare what this page declares, by how often they have its address suffix,
     and by the host's share of the language. The shares come from all
     pages: a host's are smoothed by its domain's, and those by all pages'. A
-    page without text is judged by the rest alone. NULL urls share one group.
+    page without text is judged by the rest alone and has no ``text_lang``. NULL urls share one group.
     ``docs`` supplies labelled texts; without any, languages are NULL.
     """
     codes, table = learn_letters(docs)
@@ -150,6 +150,8 @@ def identify(pages: DataFrame, docs: DataFrame, key: str = "page_id", url: str =
         F.col("url").alias(url),
         F.coalesce(*(F.when(products[i] == best, F.lit(codes[i])) for i in each)).alias("lang"),
         (best / reduce(Column.__add__, products)).alias("confidence"),
-        F.coalesce(*(F.when(F.col(f"text_{i}") == best_text, F.lit(codes[i])) for i in each)).alias("text_lang"),
+        F.coalesce(*(F.when((F.col(f"text_{i}") == best_text) & (best_text > 1 / len(codes) + 1e-6), F.lit(codes[i])) for i in each)).alias(
+            "text_lang"
+        ),
         "declared",
     )
