@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ SIGNATURE = 128
 BAND = 4
 #: Members of a band key that are compared pair by pair.
 FEW_MEMBERS = 16
-#: Members that all others of a larger band key are compared with.
+#: Members that all others of a larger band key are compared with first.
 CENTRES = 4
+#: Shingles of the documents that one task then compares with each other, on either side.
+TASK_SHINGLES = 1 << 19
 
 _STEP = 0x9E3779B97F4A7C15
 _RANK_BITS = 25
@@ -132,7 +135,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     Up to ``FEW_MEMBERS`` members of a key are all paired with each other. Of
     more members, each is paired with ``CENTRES`` of them, which change from
     key to key. So the pairs grow with the number of members and not with its
-    square, and a large group is still joined through the many keys it shares.
+    square; :func:`_late_links` finds what this leaves apart.
     """
     few = members.where(F.col("size") <= FEW_MEMBERS).select("band", F.col("node").alias("a"))
     close = few.join(few.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b")
@@ -144,6 +147,61 @@ def _candidates(members: DataFrame) -> DataFrame:
     return close.union(far).distinct()
 
 
+def linked_rows(sets: pa.Table, others: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all similar sets of two tables, where each row has its sorted ``shingles``."""
+    (mine, bounds), (theirs, other_bounds) = map(_flat_sets, (sets, others))
+    known, numbers = np.unique(mine, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, theirs), max(0, len(known) - 1))
+    met = known[at] == theirs if len(known) else np.zeros(len(theirs), bool)
+    at, owners = at[met], row_numbers(other_bounds)[met]
+    sizes, marked = np.diff(other_bounds), np.zeros(len(known), bool)
+    found = []
+    for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        marked[numbers[start:stop]] = True
+        shared = np.bincount(owners[marked[at]], minlength=len(sizes))
+        marked[numbers[start:stop]] = False
+        found.append(np.flatnonzero(100 * shared >= SIMILAR_PERCENT * (sizes + stop - start - shared)))
+    return np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate([*found, np.zeros(0, np.int64)])
+
+
+def _flat_sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    column = table["shingles"]
+    lengths = pc.list_value_length(column).to_numpy()
+    return pc.list_flatten(column).to_numpy(), np.append(0, np.cumsum(lengths))
+
+
+def _late_links(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Links in large band keys between documents that are still in different groups.
+
+    The largest group of a key is its hub. Only documents outside the hub can
+    add a link that matters. They are compared with every member of the hub's
+    keys, in blocks: each task gets a share of either side, whatever its size.
+    """
+    many = members.where(F.col("size") > FEW_MEMBERS).join(found, "node", "left")
+    many = many.select("band", "node", F.coalesce("root", "node").alias("root"))
+    groups = many.groupBy("band", "root").agg(F.count("*").alias("size"))
+    hubs = groups.groupBy("band").agg(F.max(F.struct("size", "root"))["root"].alias("hub"), F.count("*").alias("groups"))
+    split = join_spread(many, hubs.where("groups > 1"), "band", "node").select("hub", "node", "root").distinct()
+    split = written(split.join(sets, "node").withColumn("outside", F.col("root") != F.col("hub")), "split-groups")
+
+    length = F.size("shingles")
+    tasks = [F.ceil(F.sum(size) / TASK_SHINGLES).cast("int") for size in (F.when(F.col("outside"), length), length)]
+    shares = split.groupBy("hub").agg(tasks[0].alias("blocks"), tasks[1].alias("parts"))
+    split = join_spread(split, shares, "hub", "node")
+    own_block, own_part = (F.pmod(F.xxhash64("node"), F.col(count)).cast("int") for count in ("blocks", "parts"))
+    every_block, every_part = (F.explode(F.sequence(F.lit(0), F.col(count) - 1)) for count in ("blocks", "parts"))
+    rows = ["node", "shingles"]
+    outside = split.where("outside").select("hub", own_block.alias("block"), every_part.alias("part"), F.lit(True).alias("outside"), *rows)
+    every = split.select("hub", every_block.alias("block"), own_part.alias("part"), F.lit(False).alias("outside"), *rows)
+
+    def compare(both: pa.Table) -> pa.Table:
+        left, right = both.filter(both["outside"]), both.filter(pc.invert(both["outside"]))
+        mine, theirs = linked_rows(left, right)
+        return pa.table({"a": left["node"].take(pa.array(mine)), "b": right["node"].take(pa.array(theirs))})
+
+    return outside.union(every).groupBy("hub", "block", "part").applyInArrow(compare, "a long, b long").where("a != b")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of ``docs``: key, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -165,8 +223,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(join_spread(banded, shared, "band", "node"), "members")
     sets = docs.join(members.select(F.col("node").alias(key)).distinct(), key, "left_semi")
-    links = _similar(_candidates(members), written(_full_sets(sets, key, text), "sets"))
-    found = components(links)
+    sets = written(_full_sets(sets, key, text), "sets")
+    found = components(_similar(_candidates(members), sets))
+    late = written(_late_links(members, sets, found), "late-links")
+    if not late.isEmpty():
+        found = components(found.union(late))
 
     out = rows.select("doc", "n_shingles", "node").join(found, "node", "left")
     kind = docs.schema[key].dataType

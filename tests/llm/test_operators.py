@@ -96,6 +96,33 @@ def test_near_copies_are_grouped_and_others_left_alone(docs):
     assert found[None].component_id == 3
 
 
+def test_large_groups_are_joined_through_any_member(spark):
+    # Each text changes the one before it in a few words, so most are similar to a few neighbours only.
+    chain, texts = prose(20, 120), []
+    for step in range(60):
+        chain = [*chain[:step], f"new{step}", *chain[step + 1 :]] if step % 20 else [*prose(30 + step, 30), *chain[30:]]
+        texts.append(" ".join(chain))
+    shingles = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    want = list(range(len(texts)))
+    for a, one in enumerate(shingles):
+        for b, other in enumerate(shingles[:a]):
+            if 100 * len(one & other) >= 75 * len(one | other):
+                want = [min(want[a], want[b]) if root in (want[a], want[b]) else root for root in want]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == want and len(set(want)) > 1
+
+
+def test_blocks_of_sets_are_compared_in_full():
+    random = np.random.default_rng(2)
+    sets = [np.unique(random.integers(0, 12, size)) for size in random.integers(0, 14, 80)]
+    table = pa.table({"shingles": pa.array([s.tolist() for s in sets], pa.list_(pa.int64()))})
+    rows, others = near_duplicates.linked_rows(table.slice(30), table)
+    similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))
+    want = {(i, j) for i, a in enumerate(sets[30:]) for j, b in enumerate(sets) if similar(a, b)}
+    assert set(zip(rows.tolist(), others.tolist())) == want
+
+
 def test_similar_sets_agree_in_their_share_of_places():
     numbers = np.random.default_rng(1).integers(0, 1 << 63, 1300, np.uint64)
     for size in (26, 1300):
