@@ -218,12 +218,19 @@ def driver_career_summary(race_results: DataFrame) -> DataFrame:
     )
 
 
+def reached_the_finish() -> Column:
+    """Whether a car was running at the end, by its status: finished, or some
+    laps down. A retired car can carry a number as its position, so the position
+    decides only where there is no status."""
+    return F.coalesce(F.col("status").rlike(r"^(Finished|Lapped|\+[0-9]+ Lap)"), F.col("position").isNotNull())
+
+
 def grid_to_finish(race_results: DataFrame) -> DataFrame:
-    """Per season and driver id: classified finishes with a grid slot, and
-    the mean, best and worst places gained from grid to finish (grid 0, a
-    pit-lane start, and unclassified finishes are left out)."""
+    """Per season and driver id: finishes with a grid slot, and the mean, best
+    and worst places gained from grid to finish (grid 0, a pit-lane start, and
+    retirements are left out)."""
     rows = race_results.filter(
-        F.col("position").isNotNull() & F.col("grid").isNotNull() & (F.col("grid") > 0)
+        reached_the_finish() & F.col("position").isNotNull() & F.col("grid").isNotNull() & (F.col("grid") > 0)
     ).withColumn("_gain", F.col("grid") - F.col("position"))
     return rows.groupBy("season", "driver_id").agg(
         F.count(F.lit(1)).alias("finishes"),
@@ -263,11 +270,10 @@ def championship_progression(race_results: DataFrame) -> DataFrame:
 
 
 def constructor_reliability(race_results: DataFrame) -> DataFrame:
-    """Per season and team: starts, classified finishes, retirements (no
-    classified position) and the retirement rate."""
+    """Per season and team: starts, finishes, retirements and the retirement rate."""
     agg = race_results.groupBy("season", "constructors_name").agg(
         F.count(F.lit(1)).alias("starts"),
-        F.count("position").alias("classified"),
+        F.count_if(reached_the_finish()).alias("classified"),
     )
     return agg.select(
         "season",

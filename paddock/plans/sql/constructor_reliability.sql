@@ -1,5 +1,8 @@
 -- uses: archive_state
--- starts, classified finishes and retirement rate per season and team
-SELECT season, constructors_name AS team, count(*) AS starts, count(position) AS classified,
-       count(*) - count(position) AS retirements, (count(*) - count(position)) / count(*) AS retirement_rate
-FROM race_results GROUP BY season, constructors_name
+-- starts, finishes and retirement rate per season and team; the status tells a retirement
+SELECT season, team, starts, classified, starts - classified AS retirements, (starts - classified) / starts AS retirement_rate
+FROM (
+  SELECT season, constructors_name AS team, count(*) AS starts,
+         count(*) FILTER (WHERE coalesce(regexp_matches(status, '^(Finished|Lapped|[+][0-9]+ Lap)'), position IS NOT NULL)) AS classified
+  FROM race_results GROUP BY season, constructors_name
+)

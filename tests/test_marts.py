@@ -94,3 +94,14 @@ def test_distributed_rank_equals_rank_over_everything(spark):
         return 1 + sum(1 for w in values if w is not None and w > v)
 
     assert got == {i: brute(v) for i, v in enumerate(values)}
+
+
+def test_a_retired_car_with_a_numeric_position_did_not_finish(spark):
+    rows = [("Finished", 1, 3), ("+1 Lap", 2, 1), ("Gearbox", 3, 9), ("Engine", None, 4), (None, 4, 4), (None, None, 5)]
+    frame = spark.createDataFrame(
+        [(2025, "Team", "d", *row) for row in rows], "season int, constructors_name string, driver_id string, status string, position int, grid int"
+    )
+    team = marts.constructor_reliability(frame).first()
+    assert (team.starts, team.classified, team.retirements, team.retirement_rate) == (6, 3, 3, 0.5)
+    driver = marts.grid_to_finish(frame).first()
+    assert (driver.finishes, driver.best_gained, driver.worst_gained) == (3, 2, -1)
