@@ -74,19 +74,26 @@ def read_legacy(spark: SparkSession, tables_dir: str, feed: LegacyFeed) -> DataF
     return spark.read.schema(feed.read_schema).parquet(table_path(tables_dir, feed.table))
 
 
+#: Values are kept as they are: white space, quotes, backslashes and line breaks.
+LAP_CSV = {"header": False, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: An empty field is NULL and a quoted one is empty text, which Spark tells
+#: apart only if some other value, here one that no text holds, stands for NULL.
+LAP_CSV_READ = LAP_CSV | {"mode": "PERMISSIVE", "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
+
+
 def land_lap_csv(rows: DataFrame, path: str) -> None:
     """Write lap rows as headerless CSV, one folder per ``file_date``.
 
     NULL is written as an empty field; an empty string is quoted, so both
-    survive a read back. Landing a date again replaces only that date's
-    folder.
+    survive a read back. A large date is written by several tasks, as several
+    files. Landing a date again replaces only that date's folder.
     """
     (
         rows.select(*LAP_TIMES.field_names, "file_date")
-        .repartition("file_date")
+        .hint("rebalance", "file_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", False)
+        .options(**LAP_CSV)
         .partitionBy("file_date")
         .csv(path)
     )
@@ -96,8 +103,7 @@ def read_lap_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed lap CSV folders back by position with the declared schema."""
     return (
         spark.read.schema(LAP_TIMES.read_schema)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
+        .options(**LAP_CSV_READ)
         .csv(path)
         .select(*LAP_TIMES.field_names, "file_date")
     )

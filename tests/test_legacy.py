@@ -102,6 +102,15 @@ def test_csv_round_trip_is_exact(spark, warehouse, odd):
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
 
 
+def test_csv_keeps_white_space_quotes_and_line_breaks(spark, warehouse):
+    # Texts made up for the test; a timing system sends none of them.
+    texts = [" 1:30.0 ", "", None, "a\nb", "a\r\nb", 'say "x"', "back\\", '\\"', ",", "#", "\t"]
+    rows = spark.createDataFrame([(i, 1, 1, 1, text, 1, D1) for i, text in enumerate(texts)], LAPS)
+    path = warehouse.path("raw", "odd_laps")
+    land_lap_csv(rows, path)
+    assert {r[0]: r.time for r in read_lap_csv(spark, path).collect()} == dict(enumerate(texts))
+
+
 def test_json_round_trip_is_exact(spark, warehouse, odd):
     rows = read_legacy(spark, odd, PIT_STOPS)
     path = warehouse.path("raw", "pit_stops")
