@@ -1,3 +1,4 @@
+import datetime as dt
 """Streams apply each landed file once, in date order, and survive restarts."""
 
 from paddock.plans import legacy, pipeline
@@ -82,3 +83,11 @@ def test_batch_watcher_processes_complete_dates_in_order(spark, small, warehouse
     assert log == [(keep[0], 1), (keep[1], 2), (keep[2], 3)]
     state = ArchiveState(spark, small, keep[-1])
     assert _same(read_race_results(spark, warehouse).drop("created_date"), state.race_results.drop("created_date"))
+
+
+def test_newer_dates_are_refreshed_again_after_a_late_one():
+    a, b, c = (dt.date(2025, 3, day) for day in (2, 9, 16))
+    assert batches.dates_to_refresh([c, a], {}) == [a, c]
+    assert batches.dates_to_refresh([a, b, c], {a: 1, c: 2}) == [b, c]
+    assert batches.dates_to_refresh([a, b, c], {a: 1, c: 2, b: 3}) == [c]  # stopped after the late date
+    assert batches.dates_to_refresh([a, b, c], {a: 1, b: 3, c: 4}) == []
