@@ -447,7 +447,9 @@ def snapshot_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared totals against pages and records received, per feed and date."""
-    return audits.page_completeness(_pages_by_feed(spark, tables_dir, pipeline.PROCESSED_TABLES))
+    # pages as they landed, since two can differ in fields that no table uses
+    feeds = {name: FEEDS[name].pages for name in pipeline.PROCESSED_TABLES}
+    return audits.page_completeness({name: spark.read.parquet(table_path(tables_dir, feed.table)) for name, feed in feeds.items()})
 
 
 def page_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

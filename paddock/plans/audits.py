@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import StructRef, full_name, lenient_int, race_key
 from paddock.plans.feeds import FEEDS, explode_pages
-from paddock.sources.pages import PAGE_FEEDS
+from paddock.sources.pages import PAGE_FEEDS, PageFeed
 
 R = StructRef("r")
 E = StructRef("e")
@@ -107,6 +107,15 @@ def _declared_total() -> F.Column:
     return F.col("MRData.total").try_cast("long")
 
 
+def records_in_page(spec: PageFeed) -> F.Column:
+    """How many records a page holds, as its ``total`` counts them."""
+    records = F.coalesce(F.col(spec.record_path), F.array())
+    if spec.inner_list is None:
+        return F.size(records).cast("long")
+    inner = F.transform(records, lambda r: F.size(F.coalesce(r[spec.inner_list], F.array())))
+    return F.aggregate(inner, F.lit(0), lambda total, n: total + n).cast("long")
+
+
 def page_completeness(pages_by_feed: dict[str, DataFrame]) -> DataFrame:
     """Per feed and batch date: declared total against pages and records received.
 
@@ -125,20 +134,12 @@ def page_completeness(pages_by_feed: dict[str, DataFrame]) -> DataFrame:
         stats = rows.groupBy("file_date").agg(
             F.max("_total").alias("declared"), F.count(F.lit(1)).alias("pages")
         )
-        if spec.inner_list is None:
-            size = F.size(F.coalesce(F.col(spec.record_path), F.array()))
-        else:
-            size = F.aggregate(
-                F.coalesce(F.col(spec.record_path), F.array()),
-                F.lit(0),
-                lambda acc, r: acc + F.size(F.coalesce(r[spec.inner_list], F.array())),
-            )
         # a repeated delivery is the same page twice: pages are told apart by a
         # SHA-256 of their JSON, so the shuffle moves a digest, not the records
         digests = rows.select(
             "file_date",
             F.sha2(F.to_json("MRData"), 256).alias("_page"),
-            size.cast("long").alias("_records"),
+            records_in_page(spec).alias("_records"),
             F.col("MRData.offset").alias("_offset"),
         )
         distinct_pages = digests.groupBy("file_date", "_page").agg(

@@ -55,6 +55,12 @@ def test_page_completeness_flags_missing_pages_and_repeats(spark):
     assert (second.records, second.missing_offsets, second.complete) == (3, 0, True)
 
 
+def test_pages_that_differ_in_an_unused_field_are_two_pages(spark):
+    schema = "file_date date, MRData struct<total: string, offset: string, CircuitTable: struct<Circuits: array<struct<circuitId: string, code: string>>>>"
+    rows = [(D1, ("1", "0", ([("c", code)],))) for code in ("A", "B", "B")]
+    assert audits.page_completeness({"circuits": spark.createDataFrame(rows, schema)}).first().distinct_pages == 2
+
+
 def test_race_deliveries_flag_late_and_corrected_races(spark):
     def result_page(name):
         race = {"season": "2025", "round": "1", "raceName": name, "Circuit": {"circuitId": "c1"},
