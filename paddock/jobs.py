@@ -400,6 +400,24 @@ def qualifying_to_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.qualifying_to_race(state.table("qualifying"), state.table("results"))
 
 
+def championship_standings_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every driver's championship position after every round, raced or not."""
+    return marts.standings_by_round(ArchiveState(spark, tables_dir).race_results)
+
+
+def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each of two teammates qualified and finished ahead, per season and team."""
+    state = ArchiveState(spark, tables_dir)
+    return marts.teammate_head_to_head(state.race_results, state.table("qualifying"))
+
+
+def race_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each car's pace and pit stops from the timing data beside its named result."""
+    lists = [spark.read.parquet(table_path(tables_dir, name)) for name in ("timing_races", "timing_drivers")]
+    laps, stops = _laps(spark, tables_dir), _stops(spark, tables_dir)
+    return marts.race_performance(ArchiveState(spark, tables_dir).race_results, laps, stops, *lists)
+
+
 def export_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export race_results to an in-process database (seen only by this
     process) and read the table back."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import full_name, lap_time_ms, position_score
+from paddock.functions import full_name, lap_time_ms, position_score, race_key
 from paddock.operators.ranking import count_and_mean, having_count, rank_by, top_k_with_ties
 
 RACE_RESULTS_COLUMNS = (
@@ -294,3 +294,86 @@ def qualifying_to_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
     return q.join(r, list(RACE_RESULTS_KEYS)).withColumn(
         "places_gained", F.col("qualifying_position") - F.col("finish_position")
     )
+
+
+def standings_by_round(race_results: DataFrame) -> DataFrame:
+    """Every driver's championship position after every round of a season.
+
+    A driver who missed a round keeps the points and wins of the rounds before
+    it. Equal points are decided by wins; full ties share a position. The result
+    has a row for each driver and round of a season, so it grows with the
+    calendar. Rows without a season or round are left out.
+    """
+    rows = race_results.where("season IS NOT NULL AND round IS NOT NULL")
+    scored = rows.groupBy("season", "driver_id", "round").agg(
+        F.sum("points").alias("scored"), F.count_if(F.col("position") == 1).alias("won")
+    )
+    drivers, rounds = scored.select("season", "driver_id").distinct(), scored.select("season", "round").distinct()
+    so_far = Window.partitionBy("season", "driver_id").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    table = drivers.join(rounds, "season").join(scored, ["season", "driver_id", "round"], "left").select(
+        "season",
+        "round",
+        "driver_id",
+        F.coalesce(F.sum("scored").over(so_far), F.lit(0)).cast("long").alias("points"),
+        F.coalesce(F.sum("won").over(so_far), F.lit(0)).cast("long").alias("wins"),
+    )
+    best_first = Window.partitionBy("season", "round").orderBy(F.desc("points"), F.desc("wins"))
+    return table.withColumn("standing", F.rank().over(best_first))
+
+
+def teammate_head_to_head(race_results: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Per season, team and pair of drivers: races together, and how often each
+    finished and qualified ahead.
+
+    No position is behind every position; equal ones count for neither. Of
+    several entries of a driver in one race and team the best counts.
+    """
+    entry = ["race_id", "constructor_id", "driver_id"]
+    finished = race_results.groupBy("season", *entry).agg(F.min("position").alias("finish"))
+    qualified = qualifying.groupBy(*entry).agg(F.min("position").alias("slot"))
+    cars = finished.join(qualified, entry, "left")
+    a = cars.withColumnsRenamed({"driver_id": "driver_a", "finish": "finish_a", "slot": "slot_a"})
+    b = cars.drop("season").withColumnsRenamed({"driver_id": "driver_b", "finish": "finish_b", "slot": "slot_b"})
+
+    def ahead(one: str, other: str) -> Column:
+        last = F.lit(2**31 - 1)
+        return F.count_if(F.coalesce(one, last) < F.coalesce(other, last))
+
+    pairs = a.join(b, ["race_id", "constructor_id"]).where("driver_a < driver_b")
+    return pairs.groupBy("season", "constructor_id", "driver_a", "driver_b").agg(
+        F.count_distinct("race_id").alias("races"),
+        ahead("finish_a", "finish_b").alias("a_finished_ahead"),
+        ahead("finish_b", "finish_a").alias("b_finished_ahead"),
+        ahead("slot_a", "slot_b").alias("a_qualified_ahead"),
+        ahead("slot_b", "slot_a").alias("b_qualified_ahead"),
+    )
+
+
+def race_performance(
+    race_results: DataFrame, laps: DataFrame, stops: DataFrame, timing_races: DataFrame, timing_drivers: DataFrame
+) -> DataFrame:
+    """Each car's pace, pace rank and pit stops beside its driver, team and position.
+
+    The timing system's lists of races and drivers translate its ids. Cars are
+    ranked among all cars of their race; those without a named result are then left out.
+    """
+    car = ["timing_race_id", "timing_driver_id"]
+    own_ids = {"race_id": car[0], "driver_id": car[1]}
+    pace = laps.withColumnsRenamed(own_ids).groupBy(*car).agg(
+        F.count("*").alias("laps"), F.avg("milliseconds").alias("mean_ms")
+    )
+    fastest_first = Window.partitionBy(car[0]).orderBy(F.asc_nulls_last("mean_ms"))
+    pace = pace.withColumn("pace_rank", F.when(F.col("mean_ms").isNotNull(), F.rank().over(fastest_first)))
+    pits = stops.withColumnsRenamed(own_ids).groupBy(*car).agg(
+        F.count("*").alias("stops"), F.sum("milliseconds").alias("pit_ms")
+    )
+    key = race_key("name", F.col("round").cast("string"), F.col("year").cast("string"))
+    races = timing_races.select(F.col("raceId").alias(car[0]), key.alias("race_id"))
+    drivers = timing_drivers.select(F.col("driverId").alias(car[1]), F.col("driverRef").alias("driver_id"))
+    named = pace.join(pits, car, "left").join(races, car[0]).join(drivers, car[1]).join(race_results.drop("laps"), ["race_id", "driver_id"])
+    return named.select(
+        *car, "race_id", "driver_id", "constructor_id", "circuit_id", "season", "race_name", "driver_name",
+        "constructors_name", "position", "laps", "mean_ms", "pace_rank",
+        F.coalesce("stops", F.lit(0)).cast("long").alias("stops"),
+        F.coalesce("pit_ms", F.lit(0)).cast("long").alias("pit_ms"),
+    )

@@ -19,6 +19,8 @@ TABLES = (
     "lap_times",
     "pit_stops",
     "control_objects",
+    "timing_races",
+    "timing_drivers",
 )
 # the full replay has its own test against the folded state
 NAMES = [n for n in reference_sql.names() if n != "full_history_load"]
