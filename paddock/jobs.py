@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import storage
+from paddock.operators.history import versions
 from paddock.operators.quality import preview
 from paddock.plans import audits, control, legacy, marts, pipeline
 from paddock.plans.feeds import FEEDS, batch_dates, last_batch_date
@@ -418,6 +419,18 @@ def race_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.race_performance(ArchiveState(spark, tables_dir).race_results, laps, stops, *lists)
 
 
+def car_adjusted_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each driver would finish on average in an average car."""
+    return marts.car_adjusted_drivers(ArchiveState(spark, tables_dir).race_results)
+
+
+def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each driver's details and the batch dates between which it held."""
+    details = FEEDS["drivers"].columns
+    history = versions(ArchiveState(spark, tables_dir).batches("drivers"), details[:1], details[1:])
+    return history.select(*details, "valid_from", "valid_to")
+
+
 def export_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export race_results to an in-process database (seen only by this
     process) and read the table back."""

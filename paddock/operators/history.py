@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.dedupe import latest_per_key
@@ -50,3 +50,29 @@ def accumulate(
     The per-key fold is a single keyed shuffle.
     """
     return latest_per_key(accepted_batches(upto(batches, date, column), keys, column), keys, column)
+
+
+def versions(
+    snapshots: DataFrame, keys: Sequence[str], details: Sequence[str], column: str = "ingestion_date"
+) -> DataFrame:
+    """Every version of each key's details, with the snapshot dates between which it held.
+
+    ``snapshots`` has at most one row per key and date. A version ends where the
+    details change or the key is missing from a snapshot: ``valid_to`` is the
+    date of that snapshot, NULL for versions that still hold. NULLs equal each other.
+    """
+    # One row per snapshot date: small enough to broadcast, so no rows are shuffled by date.
+    dates = sorted(row[0] for row in snapshots.select(column).distinct().collect())
+    calendar = [(day, i, after) for i, (day, after) in enumerate(zip(dates, [*dates[1:], None]))]
+    calendar = snapshots.sparkSession.createDataFrame(calendar, f"{column} DATE, _number INT, _next DATE")
+    in_order = Window.partitionBy(*keys).orderBy("_number")
+    now = F.struct(*details)
+    goes_on = (F.lag("_number").over(in_order) == F.col("_number") - 1) & F.lag(now).over(in_order).eqNullSafe(now)
+    numbered = (
+        snapshots.join(F.broadcast(calendar), column)
+        .withColumn("_begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+        .withColumn("_version", F.sum("_begins").over(in_order))
+    )
+    return numbered.groupBy(*keys, *details, "_version").agg(
+        F.min(column).alias("valid_from"), F.max_by("_next", "_number").alias("valid_to")
+    ).drop("_version")

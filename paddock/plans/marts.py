@@ -7,6 +7,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -377,3 +381,32 @@ def race_performance(
         F.coalesce("stops", F.lit(0)).cast("long").alias("stops"),
         F.coalesce("pit_ms", F.lit(0)).cast("long").alias("pit_ms"),
     )
+
+
+def car_adjusted_drivers(race_results: DataFrame) -> DataFrame:
+    """Where each driver would finish on average in an average car; lower is better.
+
+    A ridge regression explains every finishing position by its driver and its
+    car, which is a team in a season; both effects are held back by their squares.
+    Finishes of the same driver and car are merged first, so what is fitted
+    grows with the number of drivers and cars and not with that of races.
+    """
+    driver = F.concat(F.lit("driver "), "driver_id")
+    car = F.concat(F.lit("car "), F.to_json(F.struct("season", "constructor_id")))
+    placed = race_results.where("position IS NOT NULL")
+    pairs = placed.groupBy("driver_id", F.array(driver, car).alias("effects")).agg(
+        F.avg("position").alias("position"), F.count("*").alias("finishes")
+    ).persist()
+    drivers = pairs.groupBy("driver_id").agg(F.sum("finishes").alias("finishes"))
+    if pairs.isEmpty():
+        return drivers.withColumn("adjusted_position", F.lit(None).cast("double"))
+    position, weight = array_to_vector(F.array("position")), F.col("finishes").cast("double")
+    total, spread = pairs.select(F.sum("finishes"), Summarizer.metrics("std").summary(position, weight)["std"]).first()
+    effects = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=2**31 - 1).fit(pairs)
+    # The regression divides the penalty by the number of rows and by the spread of the positions.
+    fitted = LinearRegression(
+        labelCol="position", weightCol="finishes", predictionCol="adjusted_position", solver="l-bfgs",
+        standardization=False, regParam=float(spread[0]) / total, maxIter=1000, tol=1e-12,
+    ).fit(effects.transform(pairs))
+    alone = effects.transform(drivers.withColumn("effects", F.array(driver)))
+    return fitted.transform(alone).select("driver_id", "finishes", "adjusted_position")

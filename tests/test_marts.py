@@ -1,5 +1,7 @@
 import datetime as dt
 
+import numpy as np
+
 from paddock.plans import marts
 
 SCORED = "season int, driver_name string, team string, position int, point int"
@@ -105,3 +107,31 @@ def test_a_retired_car_with_a_numeric_position_did_not_finish(spark):
     assert (team.starts, team.classified, team.retirements, team.retirement_rate) == (6, 3, 3, 0.5)
     driver = marts.grid_to_finish(frame).first()
     assert (driver.finishes, driver.best_gained, driver.worst_gained) == (3, 2, -1)
+
+
+def test_drivers_apart_from_their_cars_equal_the_exact_solution(spark):
+    draw = np.random.default_rng(3)
+    rows = []
+    for season in (None, 2001, 2002, 2003):
+        for driver in range(12):
+            team = int(draw.integers(5))
+            rows += [(season, f"t{team}", f"d{driver}", max(1, driver + 2 * team + int(draw.integers(-3, 4)))) for _ in range(driver + 1)]
+    rows += [(2003, "t9", "", 4), (2003, "t9", "retired", None)]
+    table = spark.createDataFrame(rows, "season int, constructor_id string, driver_id string, position int")
+
+    placed = [r for r in rows if r[3] is not None]
+    drivers, cars = sorted({r[2] for r in placed}), sorted({r[:2] for r in placed}, key=str)
+    chosen = np.zeros((len(placed), 1 + len(drivers) + len(cars)))
+    for i, (season, team, driver, _) in enumerate(placed):
+        chosen[i, [0, 1 + drivers.index(driver), 1 + len(drivers) + cars.index((season, team))]] = 1
+    penalty = np.diag([0.0] + [1.0] * (chosen.shape[1] - 1))
+    exact = np.linalg.solve(chosen.T @ chosen + penalty, chosen.T @ np.array([r[3] for r in placed], float))
+
+    got = {r.driver_id: r for r in marts.car_adjusted_drivers(table).collect()}
+    assert set(got) == set(drivers)
+    for i, driver in enumerate(drivers):
+        assert got[driver].finishes == sum(r[2] == driver for r in placed)
+        assert abs(got[driver].adjusted_position - exact[0] - exact[1 + i]) < 1e-4
+    assert marts.car_adjusted_drivers(table.where("position IS NULL")).count() == 0
+    same = marts.car_adjusted_drivers(table.where("position = 4")).collect()
+    assert {round(r.adjusted_position, 6) for r in same} == {4.0}
