@@ -28,8 +28,12 @@ CANDIDATE = re.compile(r"(?<!\w)[A-Za-z0-9+/_=-]{20,}(?!\w)")
 #: Digests by their usual lengths, and UUIDs: random to look at, but public.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-#: Words and numbers joined as in names of variables, files and paths.
-IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]+)[+/_=-]*)+")
+#: Runs of letters, capitals first, and of digits.
+PARTS = re.compile(r"[A-Z]+[a-z]*|[a-z]+|[0-9]+")
+#: A run that can be a word, an abbreviation before a word, or a number.
+PART = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{3,}(?:[a-z]{3,})?|[0-9]+")
+#: Where the parts of a name meet: a separator or a change of case.
+JOINT = re.compile(r"[A-Za-z0-9][+/_=-]+[A-Za-z0-9]|[a-z][A-Z]")
 #: Text has four characters a token, random letters and digits fewer than two.
 RANDOM_BELOW = 2.0
 REPLACEMENT = "<secret>"
@@ -60,28 +64,43 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _candidates(text: str, spans: list[Span]) -> list[Span]:
-    """Long strings outside the given spans that are neither digests nor identifiers."""
+    """Long strings outside the given spans that are no digests."""
     return [
         Span(m.start(), 3, m.end(), m.start())
         for m in CANDIDATE.finditer(text)
-        if not (DIGEST.fullmatch(m[0]) or UUID.fullmatch(m[0]) or IDENTIFIER.fullmatch(m[0]))
+        if not (DIGEST.fullmatch(m[0]) or UUID.fullmatch(m[0]))
         and all(m.end() <= span.start or span.end <= m.start() for span in spans)
     ]
 
 
+def name_words(string: str) -> str | None:
+    """The words of a string built like the name of a variable, file or path, each after a space; None for other strings."""
+    parts = PARTS.findall(string)
+    if not JOINT.search(string) or not all(map(PART.fullmatch, parts)):
+        return None
+    return "".join(f" {part.lower()}" for part in parts if not part.isdigit())
+
+
+def _random(strings: list[str], ranks_path: str) -> list[bool]:
+    """Whether the vocabulary needs a token for fewer than ``RANDOM_BELOW`` characters of each string, spaces aside."""
+    batch = pa.RecordBatch.from_arrays([pa.array(strings, pa.string())], ["text"])
+    return [len(strings[at].replace(" ", "")) < RANDOM_BELOW * len(ids) for at, ids in encode_texts(batch, ranks_path)]
+
+
 def secret_spans(texts: list[str | None], ranks_path: str) -> list[tuple[list[Span], list[Span]]]:
     """For each text the spans found by patterns, and all spans.
 
-    A long string counts as random if the vocabulary needs a token for every
-    ``RANDOM_BELOW`` characters or fewer.
+    A long string counts as random if it needs too many tokens to be text. In
+    names, separators and numbers cost tokens too, so their words must need too
+    many as well.
     """
     found = [(text, pattern_spans(text)) for text in (text or "" for text in texts)]
     possible = [(row, span) for row, (text, spans) in enumerate(found) for span in _candidates(text, spans)]
-    strings = pa.array([found[row][0][span.start : span.end] for row, span in possible], pa.string())
+    strings = [found[row][0][span.start : span.end] for row, span in possible]
+    words = [string if (name := name_words(string)) is None else name for string in strings]
     every = [list(spans) for _, spans in found]
-    for at, ids in encode_texts(pa.RecordBatch.from_arrays([strings], ["text"]), ranks_path):
-        row, span = possible[at]
-        if span.end - span.start < RANDOM_BELOW * len(ids):
+    for (row, span), *random in zip(possible, _random(strings, ranks_path), _random(words, ranks_path)):
+        if all(random):
             every[row].append(span)
     return [(spans, sorted(both)) for (_, spans), both in zip(found, every)]
 

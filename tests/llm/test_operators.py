@@ -185,6 +185,25 @@ def test_secrets_are_found_and_replaced(docs):
     assert sorted(secret_scan.without_secrets(clean, vocabulary()).collect(), key=str) == sorted(clean.collect(), key=str)
 
 
+def test_random_strings_are_told_from_names():
+    # All keys here are made up for the test.
+    keys = ["qzkvxjwpbnmtrhgdlfsc", "QZKVXJWPBNMTRHGDLFSC", "qzkvxj-wpbnmt-rhgdlf-scqzx"]
+    names = [
+        "some_long_variable_name_here", "SRC_CFG_TMP_DIR_PKG_MGR", "getHTTPResponseHeaderNames", "2024-01-15/12-30-45/0017",
+        "internationalisierung", "/usr/local/lib/python/config",
+    ]
+    (_, found), *_ = secret_scan.secret_spans([text := " ".join([*keys, *names])], vocabulary())
+    assert [text[s.start : s.end] for s in found] == keys
+
+
+def test_long_runs_in_strings_are_read_once():
+    # Made-up base64 of zero bytes, and a number with a letter after it.
+    strings = ["A" * 50_000 + "b1xQ9", "9" * 50_000 + "xy", "qA" * 25_000 + "-"]
+    assert [secret_scan.name_words(string) for string in strings] == [None] * 3
+    spans = secret_scan.secret_spans(strings[:1], vocabulary())
+    assert spans == [([], [])]
+
+
 def test_shared_passages_are_found_with_their_places(docs):
     got = {(row.doc_id, row.other_id): row for row in passages.repeated_passages(docs).collect()}
     assert {key for pair in got for key in pair} == {8, 9, 10, 12}
