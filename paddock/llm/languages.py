@@ -16,9 +16,11 @@ from paddock.llm.html_pages import article_text
 from paddock.llm.staging import written
 from paddock.llm.textblocks import mixed, row_numbers, text_blocks
 
-#: Labelled documents used for the letter statistics, those with the smallest hash of their key.
-TRAINING_ROWS = 4_000
+#: About so many labelled documents of each language are used for the letter statistics; of rarer languages, all.
+TRAINING_ROWS = 1_000
 BUCKETS = 1 << 16
+#: Share of all languages' letter runs in each language's own, so that runs unseen in a few documents don't rule it out.
+COMMON_SHARE = 0.1
 #: Neighbouring letters depend on each other, so each counts only in part, and a long text no more than this many.
 EVIDENCE_SHARE, MOST_EVIDENCE = 0.2, 400
 #: Pages that a wider group's shares count for when a narrower one is smoothed.
@@ -39,10 +41,15 @@ def _letter_runs(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def learn_letters(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> tuple[list[str], np.ndarray]:
-    """The languages, and the log probability of every letter run in each, from a bounded sample of labelled documents."""
-    usable = docs.where(F.col(key).isNotNull() & F.col(language).isNotNull())
-    sample = usable.select(F.col(key).alias("doc"), F.col(language).alias("code")).orderBy(F.xxhash64("doc"), "doc", "code").limit(TRAINING_ROWS)
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(F.broadcast(sample), "doc")
+    """All languages of the labelled documents, and the log probability of every letter run in each.
+
+    The letter runs come from a bounded sample of each language's documents, chosen by hash.
+    """
+    usable = docs.select(F.col(language).alias("code"), F.col(text).alias("text"), F.xxhash64(key, text).alias("draw"))
+    usable = usable.where(F.col("code").isNotNull() & (F.octet_length("text") > 2)).withColumn("draw", F.pmod("draw", F.lit(1 << 30)) / (1 << 30))
+    # The smallest draw is always in, also where many documents are equal and so have one draw.
+    limits = usable.groupBy("code").agg(F.greatest(F.lit(TRAINING_ROWS) / F.count("*"), F.min("draw")).alias("limit"))
+    texts = usable.join(F.broadcast(limits), "code").where("draw <= limit")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -60,9 +67,11 @@ def learn_letters(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     counted = texts.select("code", "text").mapInArrow(count, "code string, bucket long, times long")
     found = counted.groupBy("code", "bucket").agg(F.sum("times").alias("times")).toPandas()
     codes = sorted(set(found["code"]))
-    table = np.full((len(codes), BUCKETS), 0.5)
-    table[found["code"].map(codes.index).astype(int), found["bucket"]] += found["times"]
-    return codes, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+    table = np.zeros((len(codes), BUCKETS))
+    table[found["code"].map(codes.index).astype(int), found["bucket"]] = found["times"]
+    common = table.sum(axis=0) + 0.5
+    own = table / table.sum(axis=1, keepdims=True)
+    return codes, np.log((1 - COMMON_SHARE) * own + COMMON_SHARE * common / common.sum()).astype(np.float32)
 
 
 def _evidence(pages: DataFrame, codes: list[str], table: np.ndarray) -> DataFrame:

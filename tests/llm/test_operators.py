@@ -251,6 +251,16 @@ def test_languages_come_from_text_and_clues(spark):
     assert all(row.lang == row.declared for row in got if row.declared)
 
 
+def test_a_language_with_one_document_is_known(spark, monkeypatch):
+    monkeypatch.setattr(languages, "TRAINING_ROWS", 20)
+    texts = {"en": "the house and the garden with the thing", "sv": "huset och trädgården med den vackra saken"}
+    rows = [(i, f"{texts['en']} {i}", "en") for i in range(400)] + [(400, texts["sv"], "sv"), (401, None, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    pages = [(i, f"http://{c}.example.{c}/{i}", f"<html lang='{c}'><p>{texts[c]} today") for i in range(9) for c in texts]
+    got = languages.identify(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()
+    assert len(got) == len(pages) and all(row.lang == row.text_lang == row.declared for row in got)
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
