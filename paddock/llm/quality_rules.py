@@ -28,12 +28,55 @@ BOILERPLATE = re.compile(
 #: Longer lines are running text, even if they mention one of these phrases.
 BOILERPLATE_WORDS = 25
 
+#: Marks of running text; menu entries have none.
+SENTENCE = re.compile(r"[.,;:!?…。，、：；！？؟،।]")
+#: What menus have between entries besides bars; a slash inside a path or a word is none.
+SEPARATOR = re.compile(r"[•·›→]|[/>](?=\s|[A-Z])|\t|\x20{2,}")
+#: A menu entry on a line of its own is no longer than this, and has at least so many in a row.
+ENTRY_WORDS, ENTRY_CHARS, LEAST_ENTRIES = 5, 40, 6
+#: Longer lists are no running text either, even if a line introduces them.
+MOST_LISTED = 30
+LIST_ITEM = re.compile(r"\s*(?:[-*+•·–]|\d+\)?)\s")
+#: A line of entries with only spaces between them has more words than most headings.
+SPACED_WORDS = 12
+
+
+def is_menu(line: str, words: int) -> bool:
+    """Whether a line holds several menu entries."""
+    if line.count("|") * 8 > words or line.count("»") * 8 > words:
+        return True
+    if SENTENCE.search(line):
+        return False
+    separators = len(SEPARATOR.findall(line.strip()))
+    capitals = sum(word[0].isupper() for word in line.split()) if words >= SPACED_WORDS and not line.isupper() else 0
+    return separators >= 3 and separators * 5 > words or capitals * 2 >= max(words, 1) and capitals > 0
+
+
+def menu_entries(lines: list[str]) -> set[int]:
+    """The lines that are menu entries, one a line.
+
+    Such lines are short, without marks of running text, and follow each other.
+    Headings stand alone; list items have a bullet or number, or a line with a colon before them.
+    """
+    found, run, before = set(), [], ""
+    for at, line in enumerate([*lines, "."]):
+        if not line.strip():
+            continue
+        short = len(line) <= ENTRY_CHARS and len(WORD.findall(line)) <= ENTRY_WORDS
+        if short and not SENTENCE.search(line) and not LIST_ITEM.match(line):
+            run.append(at)
+            continue
+        if len(run) >= (MOST_LISTED if before.endswith((":", "：")) else LEAST_ENTRIES):
+            found.update(run)
+        run, before = [], line.rstrip()
+    return found
+
 
 def line_fault(line: str, words: int) -> str | None:
     """Why a line is no running text: punctuation, navigation or boilerplate."""
     if len(SHOUTED.findall(line)) * 4 > words:
         return "punctuation"
-    if line.count("|") * 8 > words or line.count("»") * 8 > words:
+    if is_menu(line, words):
         return "navigation"
     if words <= BOILERPLATE_WORDS and BOILERPLATE.search(line):
         return "boilerplate"
@@ -43,12 +86,14 @@ def line_fault(line: str, words: int) -> str | None:
 def clean_lines(text: str) -> tuple[str, int, int]:
     """The text without failed and repeated lines, the words lost, and the number of repeated lines."""
     kept, seen, lost, repeated = [], set(), 0, 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    entries = menu_entries(lines)
+    for at, line in enumerate(lines):
         words = len(WORD.findall(line))
         if words and line in seen:
             repeated += 1
             lost += words
-        elif words and line_fault(line, words):
+        elif words and (at in entries or line_fault(line, words)):
             lost += words
         else:
             kept.append(line)

@@ -224,6 +224,23 @@ def test_rules_drop_lines_and_documents(spark, docs):
     assert verdicts[8] and verdicts[11] and not verdicts[0] and not verdicts[14]
 
 
+def test_menus_are_dropped_and_lists_stay():
+    # Menu entries made up for the test.
+    entries = [f"{verb} {noun}" for verb in ("About", "Contact", "Find", "Our", "Visit", "Meet") for noun in ("sales", "partners", "stores", "teams")]
+    for separator in ("\n", "\n\n", " / ", " > ", " • ", "/", "   ", " "):
+        cleaned, lost, _ = quality_rules.clean_lines(separator.join(entries))
+        assert not cleaned.strip() and lost >= len(entries), separator
+    prose = "We went to the market in the morning, and then we cooked."
+    items = ["two eggs", "some flour", "a little milk", "fresh butter", "brown sugar", "salt", "lemon"]
+    for kept in (
+        "\n".join(["A day at the market", prose, "What we cooked", prose.upper()]),
+        "\n".join([prose, "You need:", *items, prose.upper()]),
+        "\n".join([prose, *(f"- {item}" for item in items)]),
+        "Copy the files to /usr/local/lib and/or /opt/local/lib",
+    ):
+        assert quality_rules.clean_lines(kept) == (kept, 0, 0)
+
+
 def test_articles_are_read_from_broken_markup():
     page = (
         "<title>t</title><script>'</p>'</script><nav>menu</nav><article><h1>A&amp;B</h1><p><b>one <i>t</i>wo<br>three"
