@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import (
     byte_pairs,
+    contamination,
     exact_duplicates,
     languages,
     near_duplicates,
@@ -85,3 +86,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts that every document is in, and whether it is the one to keep."""
     return exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is text of benchmark items, and of which."""
+    return contamination.benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -89,9 +89,9 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
     return mixed((total[stops] - total[starts]) * _power("down", len(values) + 1)[starts])
 
 
-def find_words(block: Block) -> Words:
-    """Maximal runs without white space, never across two rows."""
-    word = ~SPACE[block.text]
+def find_words(block: Block, gaps: np.ndarray = SPACE) -> Words:
+    """Maximal runs without the bytes that ``gaps`` marks, white space by default, never across two rows."""
+    word = ~gaps[block.text]
     starts, stops = word.copy(), word.copy()
     starts[1:] &= ~word[:-1]
     stops[:-1] &= ~word[1:]
