@@ -91,7 +91,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 
 def find_words(block: Block, gaps: np.ndarray = SPACE) -> Words:
     """Maximal runs without the bytes that ``gaps`` marks, white space by default, never across two rows."""
-    word = ~gaps[block.text]
+    return find_runs(block, ~gaps[block.text])
+
+
+def find_runs(block: Block, word: np.ndarray) -> Words:
+    """Maximal runs of the bytes of the block that ``word`` marks, never across two rows."""
     starts, stops = word.copy(), word.copy()
     starts[1:] &= ~word[:-1]
     stops[:-1] &= ~word[1:]
