@@ -19,6 +19,7 @@ from paddock.llm import (
     quality_model,
     quality_rules,
     secret_scan,
+    token_alignment,
 )
 
 
@@ -26,9 +27,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The rank file of the English vocabulary, in ``folder`` or the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A vocabulary file, by default the English ranks, in ``folder`` or the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,3 +92,9 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is text of benchmark items, and of which."""
     return contamination.benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-pair and the piece vocabulary fit together in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    return token_alignment.aligned_tokens(docs, vocabulary(), vocabulary(name="piece_bpe_32k.model"))
