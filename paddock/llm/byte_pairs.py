@@ -27,8 +27,8 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 #: Pieces up to this many bytes are encoded together; the figure only sets the speed.
 SHORT_BYTES = 64
-#: Remembered pieces per Python worker, about 150 MB.
-REMEMBERED_PIECES = 1_000_000
+#: Remembered pieces per Python worker, about 25 MB.
+REMEMBERED_PIECES = 500_000
 NO_PAIR = np.int64(1) << 60
 
 
@@ -113,7 +113,7 @@ class BytePairEncoder:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys = np.zeros(0, np.uint64)  # sorted hashes of the pieces; the others are in the same order
         self.ids = np.zeros(0, np.int32)
         self.id_starts = np.zeros(0, np.int64)
         self.id_counts = np.zeros(0, np.int64)
@@ -125,18 +125,19 @@ class BytePairEncoder:
         keys, first, which = np.unique(
             span_hashes(EXACT[block.text], starts, stops), return_index=True, return_inverse=True
         )
-        if len(self.slots) > REMEMBERED_PIECES:
+        if len(self.keys) > REMEMBERED_PIECES:
             self._forget()
-        keys = keys.tolist()
-        fresh = [i for i, key in enumerate(keys) if key not in self.slots]
-        if fresh:
+        slots = np.searchsorted(self.keys, keys)
+        fresh = np.flatnonzero(np.append(self.keys, np.uint64(0))[slots] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(fresh):
             at = first[fresh]
             ids, id_starts, counts = self.encode_pieces(block.text, starts[at], stops[at] - starts[at])
-            self.slots.update(zip([keys[i] for i in fresh], range(len(self.id_counts), len(self.id_counts) + len(fresh))))
-            self.id_starts = np.append(self.id_starts, len(self.ids) + id_starts)
-            self.id_counts = np.append(self.id_counts, counts)
+            self.id_starts = np.insert(self.id_starts, slots[fresh], len(self.ids) + id_starts)
+            self.id_counts = np.insert(self.id_counts, slots[fresh], counts)
+            self.keys = np.insert(self.keys, slots[fresh], keys[fresh])
             self.ids = np.append(self.ids, ids.astype(np.int32))
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which]
+            slots = np.searchsorted(self.keys, keys)
+        slots = slots[which]
         counts = self.id_counts[slots]
         ends = np.append(0, np.cumsum(counts))
         return gathered(self.ids, self.id_starts[slots], counts), ends[np.searchsorted(starts, block.bounds)]

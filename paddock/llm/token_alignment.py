@@ -25,6 +25,8 @@ from paddock.llm.byte_pairs import BytePairEncoder, encoder
 from paddock.llm.staging import written
 from paddock.llm.textblocks import Block, gathered, text_blocks
 
+#: Bytes of text aligned at once; the temporary arrays take about a hundred times as much.
+BLOCK_BYTES = 1 << 19
 #: What the piece vocabulary writes for a space.
 PIECE_SPACE = "▁"
 
@@ -123,7 +125,7 @@ def _aligned(docs: DataFrame, key: str, text: str, ranks_path: str, pieces_path:
         for batch in batches:
             column = batch.column(text)
             column = pc.if_else(pc.equal(column, ""), None, column)
-            for block in text_blocks(pc.binary_join_element_wise(" ", column, "")):
+            for block in text_blocks(pc.binary_join_element_wise(" ", column, ""), BLOCK_BYTES):
                 texts = column.slice(block.first_row, block.rows).fill_null("").to_pylist()
                 found = align(block, texts, pairs, pieces)
                 owners = np.searchsorted(found.a_bounds, found.a_last, "right") - 1
