@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from paddock.operators import storage
 from paddock.operators.history import versions
 from paddock.operators.quality import preview
-from paddock.plans import audits, control, legacy, marts, pipeline
+from paddock.operators.staging import written
+from paddock.plans import audits, careers, control, legacy, marts, pipeline, timing
 from paddock.plans.feeds import FEEDS, batch_dates, last_batch_date
 from paddock.plans.ingest import (
     ingest_feed,
@@ -119,6 +120,26 @@ def stints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy.stints(_laps(spark, tables_dir), _stops(spark, tables_dir))
 
 
+def slow_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lap ranges of every legacy race in which the whole field slowed."""
+    return timing.slow_periods(_laps(spark, tables_dir))
+
+
+def undercuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every pit stop the rival just ahead, and whether stopping first won the place."""
+    return timing.undercuts(written(_laps(spark, tables_dir), "laps"), written(_stops(spark, tables_dir), "stops"))
+
+
+def pace_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of lap times per legacy race; lap-time quantiles per year from the summaries alone."""
+    wh = run_warehouse(spark, "pace-sketches")
+    storage.ensure_namespaces(spark, wh, (PROCESSED,))
+    storage.write_table(spark, timing.pace_summaries(_laps(spark, tables_dir)), wh, PROCESSED, "pace_summaries")
+    races = spark.read.parquet(table_path(tables_dir, "timing_races")).select(F.col("raceId").alias("race_id"), "year")
+    summaries = storage.read_stored(spark, wh.path(PROCESSED, "pace_summaries")).join(races, "race_id")
+    return timing.pace_quantiles(summaries, ["year"])
+
+
 def rows_per_legacy_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lap and pit-stop rows per legacy race id, as a load check."""
     counts = legacy.rows_per_race(_laps(spark, tables_dir), "lap_times").unionByName(
@@ -419,6 +440,18 @@ def race_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.race_performance(ArchiveState(spark, tables_dir).race_results, laps, stops, *lists)
 
 
+def retirement_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimated share of cars still running after each lap, by season."""
+    return careers.retirement_curve(ArchiveState(spark, tables_dir).race_results)
+
+
+def driver_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest teammate links between the first driver id and every other driver."""
+    entries = ArchiveState(spark, tables_dir).race_results.select("driver_id", "race_id", "constructor_id")
+    entries = written(entries, "entries")
+    return careers.driver_connections(entries, entries.agg(F.min("driver_id")).first()[0])
+
+
 def car_adjusted_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each driver would finish on average in an average car."""
     return marts.car_adjusted_drivers(ArchiveState(spark, tables_dir).race_results)
