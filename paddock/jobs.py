@@ -472,7 +472,7 @@ def export_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:paddock_{uuid.uuid4().hex[:8]};create=true"
     rows = ArchiveState(spark, tables_dir).race_results
     export_jdbc(rows, url, "RACE_RESULTS")
-    back = scan_jdbc(spark, url, "RACE_RESULTS")
+    back = scan_jdbc(spark, url, "RACE_RESULTS", split_by="season")
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in marts.RACE_RESULTS_COLUMNS])
 
 
