@@ -21,7 +21,7 @@ from paddock.operators import storage
 from paddock.operators.history import versions
 from paddock.operators.quality import preview
 from paddock.operators.staging import written
-from paddock.plans import audits, careers, control, legacy, marts, pipeline, timing
+from paddock.plans import audits, careers, control, legacy, marts, pipeline, timing, withdraw
 from paddock.plans.feeds import FEEDS, batch_dates, last_batch_date
 from paddock.plans.ingest import (
     ingest_feed,
@@ -53,6 +53,8 @@ TOP_K = 10
 SCHEDULE_ANCHOR = dt.datetime(2021, 3, 14, 9, 13, 0, tzinfo=dt.timezone.utc)
 # objects whose fetch succeeded in the sample control run
 LOADED_OBJECTS = ("Circuit", "Result")
+# the batch that the sample withdrawal takes back
+FAULTY_BATCH = dt.date(2025, 3, 23)
 DAY = dt.timedelta(days=1)
 
 
@@ -296,6 +298,14 @@ def full_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.full_history_load(spark, tables_dir, wh).drop("created_date")
 
 
+def withdraw_batch(spark: SparkSession, tables_dir: str, date: dt.date = FAULTY_BATCH) -> DataFrame:
+    """Take one faulty batch back out of all stored tables; race_results without it."""
+    wh = run_warehouse(spark, "withdraw")
+    pipeline.backfill(spark, tables_dir, wh, batch_dates(spark, tables_dir)[-1])
+    withdraw.withdraw_batch(spark, tables_dir, date, wh)
+    return read_race_results(spark, wh).drop("created_date")
+
+
 # -- marts -------------------------------------------------------------------------
 
 

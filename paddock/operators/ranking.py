@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import round_half_up_ratio
+from paddock.operators.staging import written
 
 
 def count_and_mean(df: DataFrame, keys: Sequence[str], value: str, scale: int = 2) -> DataFrame:
@@ -40,8 +41,10 @@ def rank_by(df: DataFrame, measure: str, name: str = "rk", partitions: int | Non
     with a greater measure. Rows are counted per distinct measure value, and the
     values are assigned to ranges by boundaries that are found once. Running
     counts are taken within each range, and each range's offset comes from
-    a window over one row per range (a bounded, broadcast side).
+    a window over one row per range (a bounded, broadcast side). ``df`` is
+    written first, as its rows are needed three times.
     """
+    df = written(df, "ranked")
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(measure).desc_nulls_last()

@@ -325,3 +325,38 @@ def upsert(
     finally:
         source.unpersist()
 
+
+def withdraw(
+    spark: SparkSession,
+    condition: Column,
+    earlier: DataFrame,
+    warehouse: Warehouse,
+    zone: str,
+    table: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+) -> list:
+    """Undo an upsert: drop the rows that meet ``condition`` and bring back what ``earlier`` has for their keys.
+
+    ``earlier`` has the table's columns. Only the partitions that hold such rows
+    are rewritten; if one of them ends up empty the whole table is, since a
+    partition without rows can't be written. Returns the partition values touched.
+    """
+    target = spark.read.schema(earlier.schema).parquet(warehouse.path(zone, table))
+    gone = target.where(condition)
+    values = touched_partition_values(gone, partition_by)
+    if not values:
+        return []
+    touched = partition_filter(values, partition_by)
+    known = gone.select(*keys).distinct()
+    returning = earlier.join(known, _key_match(earlier, known, keys, null_safe=True), "left_semi")
+    staging = warehouse.scratch(f"{table}-withdrawal")
+    target.where(touched & ~condition).unionByName(returning).write.parquet(staging)
+    staged = spark.read.schema(earlier.schema).parquet(staging)
+    if staged.select(*partition_by).distinct().count() == len(values):
+        replace_partitions(spark, staged, warehouse, zone, table, partition_by)
+    else:
+        rest = target.where(~F.coalesce(touched, F.lit(False))).unionByName(staged)
+        write_table(spark, rest, warehouse, zone, table, partition_by, via_staging=True)
+    remove_own_folder(spark, staging)
+    return values

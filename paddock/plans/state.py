@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paddock.operators.history import accepted_batches, accumulate, snapshot_as_of
 from paddock.operators.dedupe import latest_per_key
 from paddock.plans import marts
-from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_deliveries, processed_batches
+from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_deliveries, pages_of, processed_batches
 from paddock.sources.pages import SNAPSHOT_FEEDS
 
 
@@ -71,8 +71,9 @@ class ArchiveState:
         """Each accepted results batch joined with the snapshots of its own date,
         then the latest row per key: the mart after upserting every batch."""
         results = self.accepted_batches("results")
-        # snapshots only of the dates that carry results, as a literal filter
-        dates = [row[0] for row in results.select("ingestion_date").distinct().collect()]
+        # snapshots only of the dates that results landed for, as a literal filter; no record is read for it
+        landed = pages_of(self.spark, self.tables_dir, FEEDS["results"], self.date, upto=True)
+        dates = [row[0] for row in landed.select("file_date").distinct().collect()]
 
         def dims(name: str) -> DataFrame:
             return self.batches(name).filter(F.col("ingestion_date").isin(dates))
