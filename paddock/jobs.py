@@ -659,3 +659,13 @@ def ingest_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         land_pages(pages, raw, name, dates)
     run_batch_watcher(spark, raw, wh, f"{wh.root}/_checkpoints/batches").awaitTermination()
     return processing_log(spark, wh)
+
+
+def overdue_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the landed feeds as a stream; every feed still missing a week after the first one of its date."""
+    from paddock.streaming.overdue import OVERDUE_SCHEMA, landed_feeds, run_overdue_watcher
+
+    wh = run_warehouse(spark, "overdue")
+    path = wh.path("control", "overdue_feeds")
+    run_overdue_watcher(landed_feeds(spark, tables_dir), path, f"{wh.root}/_checkpoints/overdue").awaitTermination()
+    return spark.read.schema(OVERDUE_SCHEMA).parquet(path)

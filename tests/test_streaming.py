@@ -1,12 +1,15 @@
-import datetime as dt
 """Streams apply each landed file once, in date order, and survive restarts."""
 
+import datetime as dt
+
+from paddock import jobs
 from paddock.plans import legacy, pipeline
 from paddock.plans.feeds import batch_dates
 from paddock.plans.ingest import read_legacy_table, read_race_results
 from paddock.plans.state import ArchiveState
 from paddock.sources.legacy import LAP_TIMES, PIT_STOPS, land_lap_csv, land_pit_json, read_legacy
-from paddock.streaming import batches
+from paddock.sources.pages import BATCH_ORDER
+from paddock.streaming import batches, overdue
 from paddock.streaming.legacy import lap_file_stream, pit_file_stream, run_legacy_stream
 from paddock.warehouse import PROCESSED
 
@@ -91,3 +94,39 @@ def test_newer_dates_are_refreshed_again_after_a_late_one():
     assert batches.dates_to_refresh([a, b, c], {a: 1, c: 2}) == [b, c]
     assert batches.dates_to_refresh([a, b, c], {a: 1, c: 2, b: 3}) == [c]  # stopped after the late date
     assert batches.dates_to_refresh([a, b, c], {a: 1, b: 3, c: 4}) == []
+
+
+def test_the_log_has_each_date_once_after_a_late_one(spark, warehouse):
+    a, b, c = (dt.date(2025, 3, day) for day in (2, 9, 16))
+    runs = spark.createDataFrame([(a, 1), (c, 2), (b, 3), (c, 4)], batches.LOG_SCHEMA)
+    runs.write.parquet(warehouse.path(batches.CONTROL, "processing_log"))
+    assert sorted(map(tuple, batches.processing_log(spark, warehouse).collect())) == [(a, 1), (b, 2), (c, 3)]
+
+
+def missing_after_a_week(landed):
+    dates = {day for _, day in landed}
+    week = dt.timedelta(days=7)
+    return sorted((day, feed, day + week) for day in dates if max(dates) >= day + week for feed in BATCH_ORDER if (feed, day) not in landed)
+
+
+def test_overdue_feeds_over_restarts(spark, warehouse):
+    days = [dt.date(2025, 3, 2) + dt.timedelta(days=7 * i) for i in range(5)]
+    landed = {(feed, day) for i, day in enumerate(days) for j, feed in enumerate(BATCH_ORDER) if (i + j) % 4}
+    folder, path, checkpoint = (warehouse.path("overdue", name) for name in ("landed", "found", "checkpoint"))
+    schema = "feed STRING, file_date DATE"
+    for until in range(1, len(days) + 1):
+        now = {pair for pair in landed if pair[1] in days[:until]}
+        new = [pair for pair in sorted(now) if pair[1] == days[until - 1]]
+        spark.createDataFrame(new * 2, schema).coalesce(1).write.mode("append").json(folder)
+        for _ in range(2):  # the second start finds nothing new
+            overdue.run_overdue_watcher(spark.readStream.schema(schema).json(folder), path, checkpoint).awaitTermination()
+        found = spark.read.schema(overdue.OVERDUE_SCHEMA).parquet(path)
+        assert sorted(map(tuple, found.collect())) == missing_after_a_week(now)
+
+
+def test_overdue_feeds_of_the_page_tables(spark, small):
+    landed = set()
+    for feed, pages in pipeline.load_pages(spark, small).items():
+        landed |= {(feed, row.file_date) for row in pages.select("file_date").distinct().collect()}
+    found = sorted(map(tuple, jobs.overdue_feeds(spark, small).collect()))
+    assert found == missing_after_a_week(landed) and found
