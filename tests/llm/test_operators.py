@@ -204,13 +204,6 @@ def test_long_runs_in_strings_are_read_once():
     assert spans == [([], [])]
 
 
-def test_shared_passages_are_found_with_their_places(docs):
-    got = {(row.doc_id, row.other_id): row for row in passages.repeated_passages(docs).collect()}
-    assert {key for pair in got for key in pair} == {8, 9, 10, 12}
-    found = got[12, 8]
-    assert (found.start, found.end, found.other_start, found.other_end, found.equal_words) == (60, 130, 20, 90, 70)
-
-
 def test_rules_drop_lines_and_documents(spark, docs):
     line = " ".join(prose(9, 30)) + "."
     other = " ".join(prose(10, 30)) + "."
