@@ -7,8 +7,11 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.DOTALL
+import regex
+
+# A quote without a partner counts as any other character, so no tag is read more than once.
+_TOKEN = regex.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", regex.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
@@ -32,6 +35,10 @@ ASIDE_NAMES = frozenset(
 )
 
 
+#: What a name says about the page and not about its element, as in "no-sidebar".
+ABOUT_PAGE = re.compile(r"\b(?:no|has|with|without)[-_][\w-]+")
+
+
 class Text(NamedTuple):
     """A block of text: the path of elements around it, whether an article holds it, whether it is set aside, and its links' share."""
 
@@ -53,9 +60,12 @@ def _opened(tag: str, attributes: str, outer: _Open) -> _Open:
     found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     names = re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower())
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
-    content = outer.content or tag in CONTENT or found.get("role") == "main"
+    marked = tag in CONTENT or found.get("role") == "main"
+    content = outer.content or marked
     header = not outer.content and (tag == "header" or "header" in names)
-    aside = hidden or header or tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or not ASIDE_NAMES.isdisjoint(names)
+    own_names = re.findall(r"[a-z]+", ABOUT_PAGE.sub("", f"{found.get('class', '')} {found.get('id', '')}".lower()))
+    named = not marked and not ASIDE_NAMES.isdisjoint(own_names)
+    aside = hidden or header or tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or named
     label = ".".join([tag, *sorted(set(names))])
     return _Open(tag, f"{outer.path}/{label}", content, outer.aside or (aside and tag not in ("html", "body")))
 
@@ -117,12 +127,13 @@ def read_blocks(page: str) -> Iterator[Text | str]:
 def article_text(page: str | None, repeated: frozenset[int] = frozenset(), name=hash) -> str:
     """The article's blocks, joined by spaces.
 
-    A page that marks its article has all text inside it but what is set aside.
-    On other pages, blocks whose ``name`` is in ``repeated`` and blocks of links go too.
+    Blocks whose ``name`` is in ``repeated`` belong to the host's template and go,
+    wherever they lie, as do parts set aside. Of what is left, a page that
+    marks its article has the text inside the marks, unless more text is outside:
+    then the marks are on teasers. Outside marks, blocks of links go too.
     """
-    blocks = [item for item in read_blocks(page or "") if isinstance(item, Text)]
-    if any(block.content for block in blocks):
-        return " ".join(block.text for block in blocks if block.content and not block.aside)
-    return " ".join(
-        block.text for block in blocks if not block.aside and block.linked < 0.5 and name(block) not in repeated
-    )
+    blocks = [item for item in read_blocks(page or "") if isinstance(item, Text) and not item.aside]
+    blocks = [block for block in blocks if name(block) not in repeated]
+    inside = [block.text for block in blocks if block.content]
+    outside = [block.text for block in blocks if not block.content and block.linked < 0.5]
+    return " ".join(inside if sum(map(len, inside)) >= sum(map(len, outside)) else outside)

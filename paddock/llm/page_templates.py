@@ -33,11 +33,11 @@ def token_name(item: Text | str) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each element, and each text outside articles, occurs on a page, and where it comes first."""
+    """How often each element, and each text that is not set aside, occurs on a page, and where it comes first."""
     for batch in batches:
         hosts, names, pages, counts, texts, places = [], [], [], [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            items = [item for item in read_blocks(page or "") if not (isinstance(item, Text) and (item.content or item.aside))]
+            items = [item for item in read_blocks(page or "") if not (isinstance(item, Text) and item.aside)]
             named = [token_name(item) for item in items]
             first = {name: i for i, name in reversed([*enumerate(named)])}
             digest = token_name(page or "")

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -250,6 +251,26 @@ def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
     assert got == {i: f"Story {i} of the day {i}" for i in range(6)} | {7: "", 8: "a"}
 
 
+def test_slogans_inside_the_article_are_left_out_too(spark):
+    html = "<body><main class='content no-sidebar'><div><h2>News</h2><p>Our daily slogan</p></div><p>Story {0} of the day</p></main></body>"
+    rows = [(i, f"https://news.example/{i}", html.format(i)) for i in range(6)]
+    got = page_templates.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {row.page_id: row.text for row in got} == {i: f"Story {i} of the day" for i in range(6)}
+
+
+def test_a_teaser_does_not_hide_the_story():
+    story = "<div><p>The story goes on for many more words than the card.</p></div>"
+    assert article_text(f"<article>Read this next</article>{story}") == "The story goes on for many more words than the card."
+    assert article_text(f"<article>{story}</article><div>More news</div>") == "The story goes on for many more words than the card."
+
+
+def test_unclosed_tags_before_a_lone_quote_are_read_once():
+    start = time.monotonic()
+    assert "end" not in article_text("<b x " * 200_000 + '"' + " end")
+    assert article_text('<p title="one>text</p>') == "text"
+    assert time.monotonic() - start < 20
+
+
 def test_languages_come_from_text_and_clues(spark):
     texts = {"en": "the house and the garden with the thing", "de": "der garten und das haus mit der schönen sache"}
     docs = spark.createDataFrame([(2 * i + (c == "en"), f"{texts[c]} {i}", c) for i in range(40) for c in texts], "doc_id long, text string, lang string")
