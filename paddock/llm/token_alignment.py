@@ -26,7 +26,9 @@ from paddock.llm.staging import written
 from paddock.llm.textblocks import Block, gathered, text_blocks
 
 #: Bytes of text aligned at once; the temporary arrays take about a hundred times as much.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
+#: Rows handled together; each is held several times over, with a space before it and as Python text.
+BLOCK_ROWS = 1000
 #: What the piece vocabulary writes for a space.
 PIECE_SPACE = "▁"
 
@@ -122,7 +124,7 @@ def _aligned(docs: DataFrame, key: str, text: str, ranks_path: str, pieces_path:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = encoder(ranks_path), piece_vocabulary(pieces_path, ranks_path)
-        for batch in batches:
+        for batch in (whole.slice(row, BLOCK_ROWS) for whole in batches for row in range(0, whole.num_rows, BLOCK_ROWS)):
             column = batch.column(text)
             column = pc.if_else(pc.equal(column, ""), None, column)
             for block in text_blocks(pc.binary_join_element_wise(" ", column, ""), BLOCK_BYTES):
