@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.staging import new_folder, written
+from paddock.operators.staging import new_folder, written
 
 #: State on disk, without reserving space ahead for each of many partitions.
 STATE_STORE = {
