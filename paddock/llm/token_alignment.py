@@ -125,11 +125,10 @@ def _aligned(docs: DataFrame, key: str, text: str, ranks_path: str, pieces_path:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = encoder(ranks_path), piece_vocabulary(pieces_path, ranks_path)
         for batch in (whole.slice(row, BLOCK_ROWS) for whole in batches for row in range(0, whole.num_rows, BLOCK_ROWS)):
-            column = batch.column(text)
-            column = pc.if_else(pc.equal(column, ""), None, column)
-            for block in text_blocks(pc.binary_join_element_wise(" ", column, ""), BLOCK_BYTES):
-                texts = column.slice(block.first_row, block.rows).fill_null("").to_pylist()
-                found = align(block, texts, pairs, pieces)
+            texts = [value or "" for value in batch.column(text).to_pylist()]
+            spaced = pa.array([f" {value}" if value else "" for value in texts], pa.large_string())
+            for block in text_blocks(spaced, BLOCK_BYTES):
+                found = align(block, texts[block.first_row : block.first_row + block.rows], pairs, pieces)
                 owners = np.searchsorted(found.a_bounds, found.a_last, "right") - 1
                 a, b = found.a[found.a_last], found.b[found.b_last]
                 single = (np.diff(found.a_last, prepend=-1) == 1) & (np.diff(found.b_last, prepend=-1) == 1)

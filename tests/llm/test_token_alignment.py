@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from paddock.llm import token_alignment
 from paddock.llm.jobs import vocabulary
 from paddock.llm.token_alignment import aligned_tokens
 
@@ -51,7 +52,9 @@ def texts():
     return [None, "", " ", "a▁b", *plain, *odd, plain[0], "the thing " * 3000, "é" * 2000]
 
 
-def test_alignment_equals_a_plain_comparison_of_ends(spark, texts):
+@pytest.mark.parametrize("rows_together", [token_alignment.BLOCK_ROWS, 7])
+def test_alignment_equals_a_plain_comparison_of_ends(spark, texts, monkeypatch, rows_together):
+    monkeypatch.setattr(token_alignment, "BLOCK_ROWS", rows_together)
     # The columns after the text clash with names that the operator uses itself.
     rows = [(i, text, "x", 1, "x") for i, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, a string, n int, same string").repartition(3)
