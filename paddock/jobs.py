@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import storage
-from paddock.operators.history import versions
+from paddock.operators.history import accepted_batches, versions
 from paddock.operators.quality import preview
 from paddock.operators.staging import written
 from paddock.plans import audits, careers, control, legacy, marts, pipeline, timing, withdraw
-from paddock.plans.feeds import FEEDS, batch_dates, last_batch_date
+from paddock.plans.feeds import FEEDS, FOUR_IDS, batch_dates, last_batch_date, processed_batches
 from paddock.plans.ingest import (
+    STANDINGS,
     ingest_feed,
     ingest_legacy,
     race_results_step,
@@ -313,10 +314,11 @@ def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Denormalise the last results batch and upsert it into the presentation race_results."""
     date = _last_date(spark, tables_dir, "results")
     wh = run_warehouse(spark, "race-results")
-    # the step reads the four snapshots and the results; qualifying plays no part
-    pipeline.backfill(spark, tables_dir, wh, date, (PROCESSED,), ("circuits", "races", "constructors", "drivers", "results"))
+    # history is folded once, up to the day before; the step needs the snapshots and the batch's own results
     pipeline.backfill(spark, tables_dir, wh, date - DAY, (PRESENTATION,), ("race_results",))
-    race_results_step(spark, date, wh)
+    pipeline.backfill(spark, tables_dir, wh, date, (PROCESSED,), SNAPSHOT_FEEDS)
+    batch = accepted_batches(processed_batches(spark, tables_dir, "results", date, upto=False), FOUR_IDS)
+    race_results_step(spark, date, wh, results_batch=batch)
     return read_race_results(spark, wh)
 
 
@@ -340,9 +342,13 @@ def scored_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _standings(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     date = _last_date(spark, tables_dir, "results")
     wh = run_warehouse(spark, table.replace("_", "-"))
-    pipeline.backfill(spark, tables_dir, wh, date - DAY, (PRESENTATION,), (table,))
     pipeline.backfill(spark, tables_dir, wh, date, (PRESENTATION,), ("race_results",))
-    standings_step(spark, date, wh, table)
+    stored = read_race_results(spark, wh)
+    seasons = marts.touched_seasons(stored, date).collect()
+    # seasons that the batch left alone have the standings they had before it
+    others = stored.where(~F.coalesce(storage.partition_filter(seasons, ("season",)), F.lit(False)))
+    storage.write_table(spark, marts.standings(others, STANDINGS[table]), wh, PRESENTATION, table, ("race_year",))
+    standings_step(spark, date, wh, table, seasons)
     return marts.standings_order(read_standings(spark, wh, table))
 
 

@@ -13,11 +13,9 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedupe import latest_per_key
-
 
 def upto(batches: DataFrame, date: dt.date | None, column: str = "ingestion_date") -> DataFrame:
     return batches if date is None else batches.filter(F.col(column) <= F.lit(date))
@@ -29,29 +27,29 @@ def snapshot_as_of(batches: DataFrame, date: dt.date | None = None, column: str
     return b.filter(F.col(column) == F.lit(b.agg(F.max(column)).first()[0]))
 
 
-def accepted_batches(batches: DataFrame, keys: Sequence[str], column: str = "ingestion_date") -> DataFrame:
+def any_null(keys: Sequence[str]) -> Column:
+    """Whether any of the columns is NULL."""
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
+def accepted_batches(
+    batches: DataFrame, keys: Sequence[str], column: str = "ingestion_date", suspects: Sequence[dt.date] | None = None
+) -> DataFrame:
     """The batches without a NULL key; one with a NULL key is refused whole.
 
     The refused dates are found first, in one small aggregate, and left out by a
     literal filter. So no rows are shuffled by date, where the first batch holds
-    most of them, and the filter reaches the scan.
+    most of them, and the filter reaches the scan. ``suspects`` names the only
+    dates that can hold a NULL key, if that is known; no others are looked through.
     """
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    refused = [row[0] for row in batches.filter(any_null).select(column).distinct().collect() if row[0] is not None]
+    if suspects is not None and not suspects:
+        return batches
+    looked_through = batches if suspects is None else batches.filter(F.col(column).isin(list(suspects)))
+    faulty = looked_through.filter(any_null(keys)).select(column).distinct().collect()
+    refused = [row[0] for row in faulty if row[0] is not None]
     return batches.filter(F.col(column).isNull() | ~F.col(column).isin(refused)) if refused else batches
 
 
-def accumulate(
-    batches: DataFrame, keys: Sequence[str], date: dt.date | None = None, column: str = "ingestion_date"
-) -> DataFrame:
-    """The upserted table after every batch up to ``date``: per key, the row of
-    the latest accepted batch. Batches with NULL keys are left out whole.
-
-    The per-key fold is a single keyed shuffle.
-    """
-    return latest_per_key(accepted_batches(upto(batches, date, column), keys, column), keys, column)
-
-
 def versions(
     snapshots: DataFrame, keys: Sequence[str], details: Sequence[str], column: str = "ingestion_date"
 ) -> DataFrame:

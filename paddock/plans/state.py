@@ -16,10 +16,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.history import accepted_batches, accumulate, snapshot_as_of
+from paddock.operators.history import accepted_batches, any_null, snapshot_as_of
 from paddock.operators.dedupe import latest_per_key
 from paddock.plans import marts
-from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_deliveries, pages_of, processed_batches
+from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_deliveries, pages_of, processed_batches, typed_records
 from paddock.sources.pages import SNAPSHOT_FEEDS
 
 
@@ -32,6 +32,7 @@ class ArchiveState:
         self._batches: dict[str, DataFrame] = {}
         self._snapshots: dict[str, DataFrame] = {}
         self._latest: dict | None = None
+        self._deliveries: dict[str, dict[dt.date, bool]] = {}
 
     def batches(self, name: str) -> DataFrame:
         """Deduped rows of every batch up to the state's date, with their dates (and
@@ -57,23 +58,36 @@ class ArchiveState:
                 else:
                     self._snapshots[name] = processed_batches(self.spark, self.tables_dir, name, day, upto=False)
             return self._snapshots[name]
-        return accumulate(self.batches(name), feed.upsert_keys)
+        return latest_per_key(self.accepted_batches(name), feed.upsert_keys, "ingestion_date")
 
     def table(self, name: str) -> DataFrame:
         """A processed table with its published columns."""
         return self.stored(name).select(*FEEDS[name].output)
 
+    def deliveries(self, name: str) -> dict[dt.date, bool]:
+        """The dates with records of an accumulated feed, and whether any of them lacks a key.
+
+        One scan of the key fields alone, before rows are deduped.
+        """
+        if name not in self._deliveries:
+            feed = FEEDS[name]
+            records = typed_records(pages_of(self.spark, self.tables_dir, feed, self.date, upto=True), feed)
+            dates = records.groupBy("ingestion_date").agg(F.bool_or(any_null(feed.upsert_keys))).collect()
+            self._deliveries[name] = {date: lacking for date, lacking in dates if date is not None}
+        return self._deliveries[name]
+
     def accepted_batches(self, name: str) -> DataFrame:
-        return accepted_batches(self.batches(name), FEEDS[name].upsert_keys)
+        """The batches of an accumulated feed that were loaded: those without a NULL key."""
+        suspects = [date for date, lacking in self.deliveries(name).items() if lacking]
+        return accepted_batches(self.batches(name), FEEDS[name].upsert_keys, suspects=suspects)
 
     @cached_property
     def race_results(self) -> DataFrame:
         """Each accepted results batch joined with the snapshots of its own date,
         then the latest row per key: the mart after upserting every batch."""
         results = self.accepted_batches("results")
-        # snapshots only of the dates that results landed for, as a literal filter; no record is read for it
-        landed = pages_of(self.spark, self.tables_dir, FEEDS["results"], self.date, upto=True)
-        dates = [row[0] for row in landed.select("file_date").distinct().collect()]
+        # snapshots only of the dates that results landed for, as a literal filter
+        dates = list(self.deliveries("results"))
 
         def dims(name: str) -> DataFrame:
             return self.batches(name).filter(F.col("ingestion_date").isin(dates))
