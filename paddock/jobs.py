@@ -21,7 +21,7 @@ from paddock.operators import storage
 from paddock.operators.history import accepted_batches, versions
 from paddock.operators.quality import preview
 from paddock.operators.staging import written
-from paddock.plans import audits, careers, control, legacy, marts, pipeline, timing, withdraw
+from paddock.plans import audits, careers, control, forecasts, legacy, marts, pipeline, timing, withdraw
 from paddock.plans.feeds import FEEDS, FOUR_IDS, batch_dates, last_batch_date, processed_batches
 from paddock.plans.ingest import (
     STANDINGS,
@@ -456,6 +456,12 @@ def race_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.race_performance(ArchiveState(spark, tables_dir).race_results, laps, stops, *lists)
 
 
+def match_driver_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which API driver each driver of the timing system is, told from how their races ended."""
+    lists = [spark.read.parquet(table_path(tables_dir, name)) for name in ("timing_races", "timing_drivers")]
+    return timing.match_driver_lists(_laps(spark, tables_dir), ArchiveState(spark, tables_dir).table("results"), *lists)
+
+
 def retirement_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The estimated share of cars still running after each lap, by season."""
     return careers.retirement_curve(ArchiveState(spark, tables_dir).race_results)
@@ -473,6 +479,12 @@ def car_adjusted_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.car_adjusted_drivers(ArchiveState(spark, tables_dir).race_results)
 
 
+def podium_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of a podium for each entry of the newest season, learned from all earlier ones."""
+    state = ArchiveState(spark, tables_dir)
+    return forecasts.podium_forecast(state.race_results, state.table("qualifying"))
+
+
 def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each driver's details and the batch dates between which it held."""
     details = FEEDS["drivers"].columns

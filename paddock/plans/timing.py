@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions import race_key
+from paddock.operators.matching import best_pairing
+
 #: What each phase of a race adds to the total of squared milliseconds that the phases leave.
 PHASE_COST = 4_000_000
 #: Size of a race's summary: with 1,600 places, ranks are off by far less than one in a hundred.
@@ -118,3 +121,23 @@ def pace_quantiles(summaries: DataFrame, keys: list[str]) -> DataFrame:
     return merged.select(
         *keys, "races", F.kll_sketch_get_n_bigint("summary").alias("n"), quantile(0.5).alias("p50_ms"), quantile(0.9).alias("p90_ms")
     )
+
+
+def match_driver_lists(laps: DataFrame, results: DataFrame, timing_races: DataFrame, timing_drivers: DataFrame) -> DataFrame:
+    """Which API driver each driver of the timing system is, told from how their races ended.
+
+    Two drivers agree in a race if the last recorded lap of one has the number and
+    position of the other's result. The lists are paired one to one so
+    that the races in which pairs agree add up to the most; known references
+    play no part, so they can be checked against the outcome.
+    """
+    ends = laps.groupBy("race_id", "driver_id").agg(F.max("lap").alias("laps"), F.max_by("position", "lap").alias("position"))
+    ends = ends.select(F.col("race_id").alias("raceId"), F.col("driver_id").alias("left"), "laps", "position")
+    key = race_key("name", F.col("round").cast("string"), F.col("year").cast("string"))
+    finishes = results.select("race_id", "laps", "position", F.col("driver_id").alias("right"))
+    listed = timing_drivers.select(F.col("driverId").cast("long").alias("left"), F.col("driverRef").alias("driver_ref"))
+    alike = ends.join(timing_races.select("raceId", key.alias("race_id")), "raceId").join(finishes, ["race_id", "laps", "position"])
+    agreed = alike.join(listed, "left", "left_semi").groupBy("left", "right").agg(F.count_distinct("raceId").alias("weight"))
+    return best_pairing(agreed).join(listed, "left").select(
+        F.col("left").cast("long").alias("timing_driver_id"), F.col("right").alias("driver_id"), F.col("weight").alias("agreed"), "driver_ref"
+    )
