@@ -412,6 +412,11 @@ def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.driver_career_summary(ArchiveState(spark, tables_dir).race_results)
 
 
+def races_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races held, countries visited and cars started per calendar month."""
+    return marts.races_by_month(ArchiveState(spark, tables_dir).race_results)
+
+
 def grid_to_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained from grid to finish per season and driver id."""
     return marts.grid_to_finish(ArchiveState(spark, tables_dir).race_results)

@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: flattening, dedupe, quality reports,
-ranking, history folding and table storage."""
+"""Reusable DataFrame operators: dedupe, quality reports, ranking,
+pairing, history folding and table storage."""

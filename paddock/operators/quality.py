@@ -17,11 +17,6 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().filter(F.col("count") > 1)
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """One row holding each column's NULL count."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-
-
 def missing_profile(df: DataFrame, table: str | None = None) -> DataFrame:
     """Per column: ``nulls`` and ``missing`` (NULL, or exactly '' for text).
 
@@ -50,21 +45,11 @@ def missing_profile(df: DataFrame, table: str | None = None) -> DataFrame:
     return long.select(F.lit(table).cast("string").alias("table"), "column_name", "nulls", "missing")
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """A column's distinct values, NULL included."""
-    return df.select(column).distinct()
-
-
 def rows_per_key(df: DataFrame, key: str) -> DataFrame:
     """Row count per key, key descending."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col(key).desc())
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """Total rows as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def preview(df: DataFrame, n: int = 5, order: Sequence[str] = ()) -> DataFrame:
     """First ``n`` rows for inspection (ordered first when ``order`` is given)."""
     return (df.orderBy(*order) if order else df).limit(n)

@@ -14,7 +14,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import full_name, lap_time_ms, position_score, race_key
+from paddock.functions import date_parts, full_name, lap_time_ms, position_score, race_key
+from paddock.operators.columns import temp_view
 from paddock.operators.ranking import count_and_mean, having_count, rank_by, top_k_with_ties
 
 RACE_RESULTS_COLUMNS = (
@@ -289,6 +290,24 @@ def constructor_reliability(race_results: DataFrame) -> DataFrame:
     )
 
 
+RACES_BY_MONTH = """
+SELECT held.year, held.month, count(DISTINCT race_id) AS races, count(DISTINCT circuit_country) AS countries, count(*) AS starts
+FROM raced_entries
+WHERE held.year IS NOT NULL
+GROUP BY held.year, held.month
+"""
+
+
+def races_by_month(race_results: DataFrame) -> DataFrame:
+    """Races held, countries visited and cars started per calendar month.
+
+    The entries stay in the session as the view ``raced_entries``, for further
+    questions in SQL. Races without a date are left out of the report.
+    """
+    entries = race_results.withColumn("held", date_parts("race_date"))
+    return temp_view(entries, "raced_entries").sparkSession.sql(RACES_BY_MONTH)
+
+
 def qualifying_to_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
     """Per race entry present in both tables (matched on the four ids):
     qualifying position, grid slot, finishing position and places gained

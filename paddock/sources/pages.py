@@ -117,16 +117,6 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return reader.json(path)
 
 
-def scan_json_multiline(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """JSON documents spanning several lines (a top-level array per file)."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
-def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Headerless CSV read by column position; fields that do not parse become NULL."""
-    return spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(path)
-
-
 def batch_folder(root: str, system: str, obj: str, date) -> str:
     """Dated raw folder ``<root>/<system>/<object>/year=YYYY/month=MM/day=DD``."""
     return f"{root.rstrip('/')}/{system}/{obj}/year={date:%Y}/month={date:%m}/day={date:%d}"
@@ -135,10 +125,3 @@ def batch_folder(root: str, system: str, obj: str, date) -> str:
 def scan_batch(spark: SparkSession, root: str, system: str, obj: str, date, schema: str) -> DataFrame:
     """One day's landed JSON for an API object."""
     return scan_json(spark, batch_folder(root, system, obj, date), schema)
-
-
-def scan_table(spark: SparkSession, path_or_name: str, fmt: str = "parquet") -> DataFrame:
-    """A stored table by catalog name (``db.table``) or by path."""
-    if "/" in path_or_name or ":" in path_or_name:
-        return spark.read.format(fmt).load(path_or_name)
-    return spark.table(path_or_name)
