@@ -20,9 +20,13 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A word that ends in two or more marks, as in ``sale!!`` or ``new***``.
 SHOUTED = re.compile(r"[^\w\s]{2,}(?=\s|$)")
+#: Notices of sites and licences. Words like cookie or copyright alone say nothing, as texts are about them, too.
 BOILERPLATE = re.compile(
-    r"licen[sc]ed under|all rights reserved|terms of (?:use|service)|privacy policy|cookie|copyright|subscribe to"
-    r"|sign up|log ?in\b|click here|read more|powered by|javascript",
+    r"licen[sc]ed under|all rights reserved|terms of (?:use|service)|privacy policy|copyright (?:©|\(c\)|\d{4})|©\s?\d{4}"
+    r"|cookie (?:policy|notice|settings|preferences)|(?:accept|allow|enable|uses?|using) (?:all |of )?cookies"
+    r"|subscribe to (?:our|this) (?:\w+ )?(?:newsletter|channel|feed|blog)|sign up (?:now|today|for (?:free|our))"
+    r"|log ?in (?:or|to (?:your|post|comment|view))|click here|^\W*read more\W*$|powered by"
+    r"|(?:enable|requires?|turn on) javascript|javascript is",
     re.IGNORECASE,
 )
 #: Longer lines are running text, even if they mention one of these phrases.
