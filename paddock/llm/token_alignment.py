@@ -27,7 +27,7 @@ from paddock.llm.textblocks import Block, gathered, text_blocks
 
 #: Bytes of text aligned at once; the temporary arrays take about a hundred times as much.
 BLOCK_BYTES = 1 << 19
-#: Rows handled together; each is held several times over, with a space before it and as Python text.
+#: Rows handled together; their texts are held several times over, and each link takes about a hundred bytes.
 BLOCK_ROWS = 1000
 #: What the piece vocabulary writes for a space.
 PIECE_SPACE = "▁"
@@ -75,6 +75,13 @@ class Alignment(NamedTuple):
     b_last: np.ndarray
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BLOCK_ROWS``."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, BLOCK_ROWS):
+            yield batch.slice(row, BLOCK_ROWS)
+
+
 def _kept(ids: np.ndarray, bounds: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(bounds)
     return ids[np.repeat(good, counts)], np.append(0, np.cumsum(counts * good))
@@ -124,7 +131,7 @@ def _aligned(docs: DataFrame, key: str, text: str, ranks_path: str, pieces_path:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = encoder(ranks_path), piece_vocabulary(pieces_path, ranks_path)
-        for batch in (whole.slice(row, BLOCK_ROWS) for whole in batches for row in range(0, whole.num_rows, BLOCK_ROWS)):
+        for batch in _few_rows(batches):
             texts = [value or "" for value in batch.column(text).to_pylist()]
             spaced = pa.array([f" {value}" if value else "" for value in texts], pa.large_string())
             for block in text_blocks(spaced, BLOCK_BYTES):
@@ -172,7 +179,7 @@ def link_counts(aligned: DataFrame, ranks_path: str, pieces_path: str) -> DataFr
         same_as = piece_vocabulary(pieces_path, ranks_path).same_as
         same = np.zeros(len(same_as), np.int64)
         names = ["a", "b", "n"]
-        for batch in batches:
+        for batch in _few_rows(batches):
             same += np.bincount(_flat(batch.column("same"))[0], minlength=len(same))
             pairs, times = np.unique(_flat(batch.column("a"))[0] << 32 | _flat(batch.column("b"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(times)], names)
@@ -205,7 +212,7 @@ def aligned_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, key: str
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same_as = piece_vocabulary(pieces_path, ranks_path).same_as
         place_of_same = np.searchsorted(known, np.arange(len(same_as)) << 32 | same_as)
-        for batch in batches:
+        for batch in _few_rows(batches):
             same, rows = _flat(batch.column("same"))
             a, other_rows = _flat(batch.column("a"))
             at = np.concatenate([place_of_same[same], np.searchsorted(known, a << 32 | _flat(batch.column("b"))[0])])
