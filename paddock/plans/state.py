@@ -23,6 +23,15 @@ from paddock.plans.feeds import FEEDS, FOUR_IDS, latest_deliveries, pages_of, pr
 from paddock.sources.pages import SNAPSHOT_FEEDS
 
 
+def by_sorting(df: DataFrame) -> DataFrame:
+    """The same rows, which later joins sort instead of sending them whole to every machine.
+
+    The planner takes rows for small if their files are. Landed snapshots repeat the
+    same records every week, so their files shrink to a hundredth of the rows' size.
+    """
+    return df.hint("merge")
+
+
 class ArchiveState:
     def __init__(self, spark: SparkSession, tables_dir: str, date: dt.date | None = None, created: Column | None = None):
         self.spark = spark
@@ -38,7 +47,7 @@ class ArchiveState:
         """Deduped rows of every batch up to the state's date, with their dates (and
         storage helper columns)."""
         if name not in self._batches:
-            self._batches[name] = processed_batches(self.spark, self.tables_dir, name, self.date, upto=True)
+            self._batches[name] = by_sorting(processed_batches(self.spark, self.tables_dir, name, self.date, upto=True))
         return self._batches[name]
 
     def stored(self, name: str) -> DataFrame:
@@ -56,7 +65,7 @@ class ArchiveState:
                 if day is None:
                     self._snapshots[name] = snapshot_as_of(self.batches(name))
                 else:
-                    self._snapshots[name] = processed_batches(self.spark, self.tables_dir, name, day, upto=False)
+                    self._snapshots[name] = by_sorting(processed_batches(self.spark, self.tables_dir, name, day, upto=False))
             return self._snapshots[name]
         return latest_per_key(self.accepted_batches(name), feed.upsert_keys, "ingestion_date")
 
@@ -101,7 +110,7 @@ class ArchiveState:
             same_batch=True,
             created=self.created,
         )
-        return latest_per_key(per_batch, FOUR_IDS, "ingestion_date")
+        return by_sorting(latest_per_key(per_batch, FOUR_IDS, "ingestion_date"))
 
     def race_results_rebuild(self) -> DataFrame:
         """All processed results against the latest snapshots."""
