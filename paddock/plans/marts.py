@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paddock.functions import date_parts, full_name, lap_time_ms, position_score, race_key
 from paddock.operators.columns import temp_view
 from paddock.operators.ranking import count_and_mean, having_count, rank_by, top_k_with_ties
+from paddock.operators.staging import written
 
 RACE_RESULTS_COLUMNS = (
     "season",
@@ -60,8 +61,7 @@ def denormalise(
     constructor is dropped. ``circuit_id`` stays the result's own; the
     location comes from the race's circuit. With ``same_batch`` each result
     joins the dimension rows of its own ``ingestion_date`` (several batches
-    folded at once). Dimensions are far smaller than results; the planner
-    broadcasts them when their measured size allows and shuffles otherwise.
+    folded at once).
     """
     d = ["ingestion_date"] if same_batch else []
     race = races.select(
@@ -331,9 +331,11 @@ def standings_by_round(race_results: DataFrame) -> DataFrame:
     scored = rows.groupBy("season", "driver_id", "round").agg(
         F.sum("points").alias("scored"), F.count_if(F.col("position") == 1).alias("won")
     )
+    scored = written(scored, "scored")  # needed three times
     drivers, rounds = scored.select("season", "driver_id").distinct(), scored.select("season", "round").distinct()
     so_far = Window.partitionBy("season", "driver_id").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    table = drivers.join(rounds, "season").join(scored, ["season", "driver_id", "round"], "left").select(
+    # the file is far smaller than its rows, so the planner is told not to send them to every machine
+    table = drivers.join(rounds, "season").join(scored.hint("merge"), ["season", "driver_id", "round"], "left").select(
         "season",
         "round",
         "driver_id",
