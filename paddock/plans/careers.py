@@ -40,6 +40,7 @@ def driver_connections(race_results: DataFrame, start: str | None) -> DataFrame:
     team = F.struct("race_id", "constructor_id")
     seats = race_results.where("race_id is not null and constructor_id is not null and driver_id is not null")
     seats = written(seats.select("driver_id", F.xxhash64(team).alias("hash"), team.alias("team")).distinct(), "seats")
+    seats = seats.hint("merge")  # the file is far smaller than its rows: not to be sent to every machine
     drivers = race_results.select("driver_id").distinct()
     reached = newest = written(drivers.where(F.col("driver_id") == F.lit(start)).withColumn("links", F.lit(0)), "reached")
     links = 0
