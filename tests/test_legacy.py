@@ -135,3 +135,16 @@ def test_quantiles_within_rank_error(spark, small):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_stored_races_share_folders(spark, warehouse):
+    """1,200 races lie in three folders, and no race in two."""
+    stops = spark.range(1200).selectExpr(
+        "id AS raceId", "1L AS driverId", "1 AS stop", "9 AS lap", "'14:00:00' AS time", "'20.1' AS duration", "20100 AS milliseconds", "DATE'2025-03-02' AS file_date"
+    )
+    storage.ensure_namespaces(spark, warehouse)
+    ingest_legacy(spark, stops, PIT_STOPS, D1, warehouse)
+    stored = spark.read.parquet(warehouse.path("processed", "pit_stops"))
+    folders = stored.groupBy("race_block").count().collect()
+    assert sorted(map(tuple, folders)) == [(0, 500), (1, 500), (2, 200)]
+    assert read_legacy_table(spark, warehouse, PIT_STOPS).count() == 1200
