@@ -4,8 +4,8 @@ Loading rules for one file (one batch date): rows with a NULL key column
 are set aside; exact repeats count once; a key carried by two different
 rows rejects the whole file; the rest is upserted on the key, so a later
 resend wins. :func:`stored_state` folds every file at once with a single
-shuffle on the key columns: dedupe, the conflict check and the latest-file
-pick all run on that one hash partitioning.
+shuffle by race: dedupe, the conflict check, the latest-file pick and what
+the reports compute within a race all run on that one hash partitioning.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedupe import latest_per_key
 from paddock.sources.legacy import LAP_TIMES, PIT_STOPS, RENAMES, LegacyFeed
 
 
@@ -53,14 +52,15 @@ def stored_state(rows: DataFrame, feed: LegacyFeed, date: dt.date | None = None)
     """The stored table after loading every file up to ``date`` in date order.
 
     Columns are the stored ones with ``file_date`` as yyyy-mm-dd text. The
-    load timestamp is not part of the state.
+    load timestamp is not part of the state. The rows stay partitioned by race,
+    whose size is bounded by its cars and laps, and sorted by key.
     """
     x = loadable(rows, feed)
     if date is not None:
         x = x.filter(F.col("file_date") <= F.lit(date))
-    keyed = x.repartition(*feed.keys).dropDuplicates()
+    keyed = x.repartition("race_id").dropDuplicates()
     per_file = keyed.withColumn(
-        "_rows", F.count(F.lit(1)).over(Window.partitionBy("file_date", *feed.keys))
+        "_rows", F.count(F.lit(1)).over(Window.partitionBy(*feed.keys, "file_date"))
     )
     rejected = per_file.filter(F.col("_rows") > 1).select("file_date").distinct().withColumn("_rejected", F.lit(True))
     # a left join and a NULL test rather than an anti join: the optimizer would
@@ -68,7 +68,9 @@ def stored_state(rows: DataFrame, feed: LegacyFeed, date: dt.date | None = None)
     # of the rows; this way both branches reuse the one keyed exchange
     flagged = per_file.join(F.broadcast(rejected), "file_date", "left")
     accepted = flagged.filter(F.col("_rejected").isNull()).drop("_rows", "_rejected")
-    state = latest_per_key(accepted, feed.keys, "file_date")
+    # the last file of each key, in the order that the rows already have
+    later = F.lead("file_date").over(Window.partitionBy(*feed.keys).orderBy("file_date"))
+    state = accepted.withColumn("_later", later).filter(F.col("_later").isNull())
     return state.select(*stored_columns(feed), F.date_format("file_date", "yyyy-MM-dd").alias("file_date"))
 
 
@@ -217,8 +219,7 @@ def gap_to_leader(laps: DataFrame) -> DataFrame:
     """Elapsed time per race, driver and lap, and the gap to the quickest car then.
 
     Elapsed time is a running sum over the driver's laps (NULL once any lap
-    time is missing); the leader's time per race and lap is a partial
-    aggregate joined back.
+    time is missing); the leader's time is the least of the race and lap.
     """
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     running = laps.select(
@@ -230,10 +231,8 @@ def gap_to_leader(laps: DataFrame) -> DataFrame:
             F.sum(F.col("milliseconds").cast("long")).over(w),
         ).alias("elapsed_ms"),
     )
-    leader = running.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("_leader"))
-    return running.join(leader, ["race_id", "lap"]).select(
-        "race_id", "driver_id", "lap", "elapsed_ms", (F.col("elapsed_ms") - F.col("_leader")).alias("gap_ms")
-    )
+    leader = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return running.withColumn("gap_ms", F.col("elapsed_ms") - leader)
 
 
 def stints(laps: DataFrame, stops: DataFrame) -> DataFrame:

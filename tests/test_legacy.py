@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -148,3 +149,9 @@ def test_stored_races_share_folders(spark, warehouse):
     folders = stored.groupBy("race_block").count().collect()
     assert sorted(map(tuple, folders)) == [(0, 500), (1, 500), (2, 200)]
     assert read_legacy_table(spark, warehouse, PIT_STOPS).count() == 1200
+
+
+def test_gaps_need_one_shuffle(spark):
+    plan = legacy.gap_to_leader(legacy.laps_state(laps_fixture(spark)))._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, \d+\), REPARTITION", plan)) == {"race_id"}
+    assert "SortMergeJoin" not in plan and "ENSURE_REQUIREMENTS" not in plan.split("BroadcastExchange")[0]
