@@ -15,45 +15,62 @@ from paddock.operators.matching import best_pairing
 #: What each phase of a race adds to the total of squared milliseconds that the phases leave.
 PHASE_COST = 4_000_000
 #: Size of a race's summary: with 1,600 places, ranks are off by far less than one in a hundred.
+#: Lap times of races of the same length that are cut into phases together.
+RACE_LAPS_AT_ONCE = 20_000
 SKETCH_SIZE = 1600
 
 
-def best_phases(times: np.ndarray, phase_cost: float = PHASE_COST) -> list[int]:
-    """Where phases start if ``times`` are cut so that squared deviations plus phase costs are least.
+def phases_of_races(times: np.ndarray, phase_cost: float = PHASE_COST) -> list[list[int]]:
+    """Where phases start in each row of ``times`` if it is cut so that squared deviations plus phase costs are least.
 
-    The best cut of the first laps is built on the best cuts of fewer laps.
-    A start that already costs more than the best cut can't win later and is
-    dropped, so long races take little more than linear time.
+    The best cut of the first laps is built on the best cuts of fewer laps, for
+    all races at once. A start that already costs more than the best cut can't
+    win later; it is dropped once that holds in every race, so a few long races
+    take little more than linear time.
     """
-    times = times - times[0]  # smaller squares, and the same cut whatever all laps have in common
-    sums, squares = np.append(0, np.cumsum(times)), np.append(0, np.cumsum(times * times))
-    least, start_of_last = np.zeros(len(times) + 1), np.zeros(len(times) + 1, int)
+    times = (times - times[:, :1]).T  # smaller squares, and the same cut whatever all laps have in common
+    none = np.zeros((1, times.shape[1]))
+    sums, squares = np.vstack([none, np.cumsum(times, axis=0)]), np.vstack([none, np.cumsum(times * times, axis=0)])
+    least, start_of_last = np.zeros(sums.shape), np.zeros(sums.shape, int)
     starts = np.zeros(1, int)
     for stop in range(1, len(times) + 1):
-        deviation = squares[stop] - squares[starts] - (sums[stop] - sums[starts]) ** 2 / (stop - starts)
+        deviation = squares[stop] - squares[starts] - (sums[stop] - sums[starts]) ** 2 / (stop - starts)[:, None]
         totals = least[starts] + deviation
-        best = int(totals.argmin())
-        least[stop], start_of_last[stop] = totals[best] + phase_cost, starts[best]
-        starts = np.append(starts[totals <= least[stop]], stop)
-    found, stop = [], len(times)
-    while stop:
-        stop = int(start_of_last[stop])
-        found.append(stop)
-    return found[::-1]
+        least[stop], start_of_last[stop] = totals.min(axis=0) + phase_cost, starts[totals.argmin(axis=0)]
+        starts = np.append(starts[(totals <= least[stop]).any(axis=1)], stop)
+    races = []
+    for before in start_of_last.T.tolist():
+        found, stop = [], len(times)
+        while stop:
+            stop = before[stop]
+            found.append(stop)
+        races.append(found[::-1])
+    return races
+
+
+def best_phases(times: np.ndarray, phase_cost: float = PHASE_COST) -> list[int]:
+    """Where the phases of one race start; see :func:`phases_of_races`."""
+    return phases_of_races(times[None], phase_cost)[0]
 
 
 def _slow_phases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for race, laps in zip(batch.column("race_id").to_pylist(), batch.column("laps").to_pylist()):
-            times = np.array([lap["time"] for lap in laps])
-            starts = best_phases(times)
-            stops = [*starts[1:], len(times)]
-            means = [float(times[a:b].mean()) for a, b in zip(starts, stops)]
-            for i, (a, b) in enumerate(zip(starts, stops)):
-                around = means[max(0, i - 1) : i] + means[i + 1 : i + 2]
-                if around and means[i] > max(around):
-                    out.append((race, laps[a]["lap"], laps[b - 1]["lap"], means[i]))
+        laps = batch.column("laps")
+        first, length = laps.offsets.to_numpy()[:-1], np.diff(laps.offsets.to_numpy())
+        numbers, all_times = (laps.values.field(name).to_numpy() for name in ("lap", "time"))
+        races = batch.column("race_id").to_numpy()
+        for size in np.unique(length).tolist():
+            alike = np.flatnonzero(length == size)  # races of the same length are cut together
+            for part in np.array_split(alike, 1 + len(alike) * size // RACE_LAPS_AT_ONCE):
+                table = all_times[first[part][:, None] + np.arange(size)]
+                for race, start, times, starts in zip(races[part].tolist(), first[part].tolist(), table, phases_of_races(table)):
+                    stops = [*starts[1:], size]
+                    means = [float(times[a:b].mean()) for a, b in zip(starts, stops)]
+                    for i, (a, b) in enumerate(zip(starts, stops)):
+                        around = means[max(0, i - 1) : i] + means[i + 1 : i + 2]
+                        if around and means[i] > max(around):
+                            out.append((race, int(numbers[start + a]), int(numbers[start + b - 1]), means[i]))
         columns = zip(*out) if out else [[]] * 4
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.float64())
         names = ["race_id", "first_lap", "last_lap", "mean_ms"]

@@ -26,6 +26,12 @@ def test_phases_cost_as_little_as_the_best_of_all_cuts():
 
 
 def test_slow_periods_are_those_of_the_whole_field(spark):
+def test_races_cut_together_have_their_own_phases():
+    random = np.random.default_rng(3)
+    times = 90_000.0 + random.integers(0, 2, (200, 30)).cumsum(axis=1) % 4 * 3000 + random.integers(-900, 900, (200, 30))
+    assert timing.phases_of_races(times) == [timing.best_phases(race) for race in times]
+
+
     rows = []
     for lap in range(1, 41):
         slow = 20_000 if 11 <= lap <= 15 else 0
