@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from paddock.functions import race_key
 from paddock.operators.matching import best_pairing
+from paddock.operators.staging import written
 
 #: What each phase of a race adds to the total of squared milliseconds that the phases leave.
 PHASE_COST = 4_000_000
-#: Size of a race's summary: with 1,600 places, ranks are off by far less than one in a hundred.
 #: Lap times of races of the same length that are cut into phases together.
 RACE_LAPS_AT_ONCE = 20_000
+#: Size of a race's summary: with 1,600 places, ranks are off by far less than one in a hundred.
 SKETCH_SIZE = 1600
 
 
@@ -96,12 +97,21 @@ def undercuts(laps: DataFrame, stops: DataFrame) -> DataFrame:
     ``rival_lap`` is the rival's next stop after this one and ``won`` compares
     positions on that lap. No two cars are paired but a stop and its rival: the
     car ahead comes from a window over one lap, the next stop from a window
-    over the rival's stops with this stop's lap sorted in.
+    over the rival's stops with this stop's lap sorted in. Of the laps, only
+    those in which somebody stopped and each car's lap before its stop go on.
     """
     lap = Window.partitionBy("race_id", "lap").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     ahead = F.max(F.struct("position", (-F.col("driver_id")).alias("order"))).over(lap)
     placed = laps.where("position is not null").select("race_id", "driver_id", "lap", "position")
-    rivals = placed.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"), (-ahead["order"]).alias("rival_id"))
+    in_pits = stops.where("lap is not null").groupBy("race_id").agg(
+        F.collect_set("lap").alias("stop_laps"), F.collect_set(F.struct("driver_id", "lap")).alias("own_stops")
+    )
+    asked_for = F.array_contains("own_stops", F.struct("driver_id", (F.col("lap") + 1).alias("lap")))
+    near = placed.withColumn("rival_id", -ahead["order"]).join(in_pits.hint("merge"), "race_id").withColumn("before_stop", asked_for)
+    near = near.where(F.col("before_stop") | F.array_contains("stop_laps", F.col("lap"))).drop("stop_laps", "own_stops")
+    near = written(near, "laps-near-stops").hint("merge")  # the file is far smaller than its rows: not to be sent to every machine
+    placed = near.select("race_id", "driver_id", "lap", "position")
+    rivals = near.where("before_stop").select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"), "rival_id")
     asked = stops.select("race_id", "driver_id", "stop", "lap").join(rivals, ["race_id", "driver_id", "lap"], "left")
 
     known = asked.where("rival_id is not null")

@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 
+from paddock.operators.staging import written
 from paddock.plans import timing
 
 LAPS = "race_id long, driver_id long, lap int, position int, milliseconds int"
@@ -25,13 +26,13 @@ def test_phases_cost_as_little_as_the_best_of_all_cuts():
         assert abs(cut_cost(times, found) - best) < 1e-3 and found == timing.best_phases(times + 1e6)
 
 
-def test_slow_periods_are_those_of_the_whole_field(spark):
 def test_races_cut_together_have_their_own_phases():
     random = np.random.default_rng(3)
     times = 90_000.0 + random.integers(0, 2, (200, 30)).cumsum(axis=1) % 4 * 3000 + random.integers(-900, 900, (200, 30))
     assert timing.phases_of_races(times) == [timing.best_phases(race) for race in times]
 
 
+def test_slow_periods_are_those_of_the_whole_field(spark):
     rows = []
     for lap in range(1, 41):
         slow = 20_000 if 11 <= lap <= 15 else 0
@@ -75,3 +76,18 @@ def test_quantiles_from_summaries_stay_within_the_rank_error(spark):
             first, last = np.searchsorted(values, found) + 1, np.searchsorted(values, found, "right")
             wanted, room = np.ceil(share * len(values)), 0.01 * len(values) + 1
             assert found in values and first - room <= wanted <= last + room
+
+
+def test_undercuts_compare_only_laps_near_stops(spark, monkeypatch):
+    """Of 50 laps of ten cars, one car's lap before its stop and the lap of the stop go on."""
+    kept = []
+
+    def counted(rows, purpose):
+        kept.append(rows.count())
+        return written(rows, purpose)
+
+    monkeypatch.setattr(timing, "written", counted)
+    laps = [(1, car, lap, car, 90_000) for lap in range(1, 51) for car in range(1, 11)]
+    stops = spark.createDataFrame([(1, 4, 1, 20)], "race_id long, driver_id long, stop int, lap int")
+    found = timing.undercuts(spark.createDataFrame(laps, LAPS), stops).collect()
+    assert [(row.rival_id, row.rival_lap, row.won) for row in found] == [(3, None, None)] and kept == [11]
