@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -293,11 +292,18 @@ def upsert(
     """
     path = warehouse.path(zone, table)
     name = warehouse.name(zone, table)
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    new = not table_exists(spark, name)
+    if new and checked:  # the rows are needed only once
+        write_table(spark, source, warehouse, zone, table, partition_by)
+        return None
+    # Written rather than cached: a small batch is then one small file, while a cache
+    # keeps every partition of the shuffle that made it, each a task in every job below.
+    incoming = warehouse.scratch(f"{table}-incoming")
+    source.write.parquet(incoming)
+    source = spark.read.schema(source.schema).parquet(incoming)
     try:
-        if not table_exists(spark, name):
-            if not checked:
-                check_keys(source, keys, allow_null_keys=null_safe)
+        if new:
+            check_keys(source, keys, allow_null_keys=null_safe)
             write_table(spark, source, warehouse, zone, table, partition_by)
             return None
         values = touched_partition_values(
@@ -306,8 +312,7 @@ def upsert(
         if values == []:
             return values
         target = spark.read.schema(source.schema).parquet(path).filter(partition_filter(values, partition_by))
-        incoming = source.select(*keys).distinct()
-        kept = target.join(incoming, _key_match(target, incoming, keys, null_safe), "left_anti")
+        kept = target.join(source.select(*keys), _key_match(target, source, keys, null_safe), "left_anti")
         merged = kept.unionByName(source.select(*target.columns))
         staging = warehouse.scratch(f"{table}-merge")
         clustered(merged, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
@@ -323,7 +328,7 @@ def upsert(
         remove_own_folder(spark, staging)
         return values
     finally:
-        source.unpersist()
+        remove_own_folder(spark, incoming)
 
 
 def withdraw(

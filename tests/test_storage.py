@@ -38,6 +38,26 @@ def test_upsert_rejects_bad_keys_and_leaves_table(spark, warehouse):
     assert _rows(spark, warehouse) == [("a", 1, 1)]
 
 
+def test_small_upserts_run_few_tasks(spark, warehouse):
+    """The partitions of the shuffle that made a batch don't come back in every job of its upsert."""
+    storage.ensure_namespaces(spark, warehouse)
+    storage.upsert(spark, spark.createDataFrame([("a", 1, 1)], SCHEMA), warehouse, PROCESSED, "t", ["k"], ["part"])
+    context, partitions = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    context.setJobGroup("small-upsert", "a batch of one row")
+    try:
+        source = spark.createDataFrame([("a", 2, 1), ("a", 2, 1)], SCHEMA).dropDuplicates()
+        storage.upsert(spark, source, warehouse, PROCESSED, "t", ["k"], ["part"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("small-upsert") for stage in tracker.getJobInfo(job).stageIds}
+    infos = [tracker.getStageInfo(stage) for stage in stages]
+    assert 0 < sum(info.numCompletedTasks for info in infos if info) < 150
+    assert _rows(spark, warehouse) == [("a", 2, 1)]
+
+
 def test_upsert_leaves_other_partitions_files_alone(spark, warehouse):
     storage.ensure_namespaces(spark, warehouse)
     first = spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], SCHEMA)
