@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.operators import storage
 from paddock.plans import legacy
@@ -146,6 +147,36 @@ def test_json_document_is_written_as_its_objects_come():
     assert [x for batch in lines for x in batch.column(0).to_pylist()] == [",{3}", "]"]
 
 
+def test_documents_are_read_in_parts_and_in_any_layout(spark, warehouse, tmp_path):
+    """Large documents are read by several tasks; other layouts and broken documents as Spark's own reader reads them."""
+    # stops and broken documents are made up for the test
+    stop = '{"raceId":1,"driverId":%d,"stop":1,"lap":9,"time":"} ],{","duration":"20.1","milliseconds":20100}'
+    layouts = {
+        D1: "[\n" + "\n,".join(stop % i for i in range(2000)) + "\n]\n",
+        D2: "[\n" + ",\n".join(stop % i for i in range(3)) + "\n]",
+        D3: "[" + (stop % 1).replace(",", ",\n  ") + ", " + stop % 2 + "," + stop % 3 + "]",
+        dt.date(2025, 3, 23): "[\n" + stop % 1 + "\n," + stop % 2 + "\n",  # cut off
+        dt.date(2025, 3, 30): "[\n" + stop % 1 + "\n," + (stop % 2).replace("20100", '"x"') + "\n]",
+        dt.date(2025, 4, 6): "[\n]",
+    }
+    for day, text in layouts.items():
+        folder = tmp_path / "a b" / f"file_date={day}"
+        folder.mkdir(parents=True)
+        (folder / "stops.json").write_text(text)
+    path = str(tmp_path / "a b")
+    whole = spark.read.schema(PIT_STOPS.read_schema).option("multiLine", True).json(path)
+    read = read_pit_json(spark, path)
+    assert sorted(map(str, read.collect())) == sorted(map(str, whole.select(*read.columns).collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        large = read_pit_json(spark, path).where(F.col("file_date") == D1)
+        tasks = [row[0] for row in large.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert sum(tasks) == 2000 and max(tasks) < 600
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_json_folder_without_rows_can_be_read(spark, warehouse, odd):
     path = warehouse.path("raw", "pit_stops")
     land_pit_json(read_legacy(spark, odd, PIT_STOPS).limit(0), path)
